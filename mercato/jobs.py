@@ -14,8 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators.cleaners import ORDER_TIMES
 from mercato.operators.rules import parse_timestamps, scrub_strings
+from mercato.operators.profile import profile_tables
+from mercato.operators.reconcile import reconcile_audit as audit
 from mercato.plans import analytics as A
+from mercato.plans import approx, batch, model
 from mercato.plans.tables import Marketplace
+from mercato.schema import TABLES
+from mercato.session import scratch_folder
+from mercato.streaming import jobs as streams
 
 
 def _m(spark: SparkSession, folder: str) -> Marketplace:
@@ -303,3 +309,116 @@ def category_sales_english(spark: SparkSession, folder: str) -> DataFrame:
 def customer_rfm(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
     f = _m(spark, folder).final
     return A.customer_rfm(f["orders"], f["items"], as_of)
+
+
+# --- whole-export jobs -------------------------------------------------------
+
+
+def clean_all_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Main job: clean and reconcile all tables, write them, return row counts per stage.
+
+    Output goes to ``output``, or to a new folder under the session's
+    checkpoint folder when none is given.
+    """
+    return batch.clean_all_tables(spark, folder, output or scratch_folder(spark, "marketplace"))
+
+
+def reconcile_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows before and after each of the nine key-pair trims, both sides."""
+    return audit(_m(spark, folder).cleaned)
+
+
+def cascading_reconcile(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Repeat the key-pair trims until consistent; write the tables, return kept rows."""
+    return batch.cascading_reconcile(
+        spark, _m(spark, folder).cleaned, output or scratch_folder(spark, "consistent")
+    )
+
+
+def publish_tables(
+    spark: SparkSession, folder: str, database: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Publish the final tables as catalog tables, one status row per table.
+
+    Tables are external, under ``location`` or a new folder under the
+    session's checkpoint folder, so a rerun never meets a stale location.
+    """
+    return batch.publish_final_tables(
+        spark, _m(spark, folder).final, "catalog", database, location or scratch_folder(spark, "published")
+    )
+
+
+def describe_tables(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Publish the final tables, then list their columns and types."""
+    status = publish_tables(spark, folder, database).collect()
+    failed = [r.table_name for r in status if r.status != "loaded"]
+    if failed:
+        raise RuntimeError(f"tables failed to publish: {', '.join(failed)}")
+    return batch.describe_final_tables(spark, database)
+
+
+def profile_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, repeated rows and unwanted characters of every raw table present."""
+    return profile_tables(batch.raw_table_names(_m(spark, folder).raw))
+
+
+def profile_cleaned_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The same profile over the final tables, under their published names."""
+    final = _m(spark, folder).final
+    return profile_tables({name: final[name] for name in TABLES if name in final})
+
+
+# --- approximate summaries ---------------------------------------------------
+
+
+def approx_state_customers(spark: SparkSession, folder: str) -> DataFrame:
+    f = _m(spark, folder).final
+    return approx.approx_state_customers(f["customers"], f["orders"])
+
+
+def approx_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_delay_quantiles(parsed_orders(spark, folder), _final(spark, folder, "customers"))
+
+
+def approx_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_sellers(_final(spark, folder, "items"))
+
+
+# --- model -------------------------------------------------------------------
+
+
+def review_score_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted review score of every reviewed order, 20% held out from training."""
+    m = _m(spark, folder)
+    return model.review_score_model(
+        parsed_orders(spark, folder), m.cleaned["items"], m.cleaned["payments"], m.cleaned["reviews"]
+    )
+
+
+# --- streams -----------------------------------------------------------------
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_folder(spark, name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def streaming_order_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the raw orders through cleaning into a table; return the table."""
+    sink, checkpoint = _stream_folders(spark, "stream-orders")
+    streams.run_to_end(streams.start_order_cleaning(spark, folder, sink, checkpoint))
+    return streams.cleaned_orders_table(spark, sink)
+
+
+def streaming_review_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the raw reviews through validation and first-row de-duplication."""
+    sink, checkpoint = _stream_folders(spark, "stream-reviews")
+    streams.run_to_end(streams.start_review_dedupe(spark, folder, sink, checkpoint))
+    return streams.deduplicated_reviews_table(spark, sink)
+
+
+def streaming_orders_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the raw orders into running counts of cleaned orders per month."""
+    sink, checkpoint = _stream_folders(spark, "stream-months")
+    streams.run_to_end(streams.start_orders_per_month(spark, folder, sink, checkpoint))
+    return streams.orders_per_month_table(spark, sink)

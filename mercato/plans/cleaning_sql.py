@@ -243,3 +243,31 @@ SELECT CAST(pair_no AS BIGINT) AS pair_no, side, table_name, CAST(rows_before AS
        CAST(rows_before - rows_remaining AS BIGINT) AS rows_removed, CAST(rows_remaining AS BIGINT) AS rows_remaining
 FROM sides"""
 )
+
+_STAGES = (
+    ("geolocation", "geolocation"),
+    ("customers", "customers"),
+    ("orders", "order_headers"),
+    ("reviews", "reviews"),
+    ("payments", "payments"),
+    ("product_categories", "product_categories"),
+    ("products", "products"),
+    ("sellers", "sellers"),
+    ("items", "order_lines"),
+)
+_CLEANED_CTE_NAME = {"product_categories": "categories"}
+
+# Raw, cleaned and final row counts of every table, as the main job reports them.
+CLEAN_ALL_TABLES_SQL = FINAL_TABLES_CTE + "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM {raw}) AS raw_rows,
+       (SELECT count(*) FROM cleaned_{_CLEANED_CTE_NAME.get(name, name)}) AS cleaned_rows,
+       (SELECT count(*) FROM final_{_CLEANED_CTE_NAME.get(name, name)}) AS final_rows"""
+    for name, raw in _STAGES
+)
+
+# Each final table published and counted.
+PUBLISH_TABLES_SQL = FINAL_TABLES_CTE + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, 'loaded' AS status, "
+    f"(SELECT count(*) FROM final_{_CLEANED_CTE_NAME.get(name, name)}) AS row_count"
+    for name, _ in _STAGES
+)

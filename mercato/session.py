@@ -36,6 +36,7 @@ def local_session(app_name: str = "mercato", cores: int | str = "*", shuffle_par
         .config(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="mercato-checkpoint-"))
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")

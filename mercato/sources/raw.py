@@ -108,12 +108,16 @@ def read_raw_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> d
 
 
 def read_raw_stream(spark: SparkSession, folder: str, raw_name: str, **options: str) -> DataFrame:
-    """A raw table read as a stream of parquet files under ``folder/<raw_name>.parquet``.
+    """A raw table read as a stream of the parquet files landing in ``folder``.
 
-    The declared schema is required for streams; ``options`` such as
+    Every file or folder of part files named ``<raw_name>*.parquet`` is part
+    of the stream: the first export ``orders.parquet`` as well as later
+    arrivals such as ``orders-0001.parquet``; each is read once.  The declared
+    schema is required for streams; ``options`` such as
     ``maxFilesPerTrigger`` pass through to the file source.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[raw_name])
+    root = folder.rstrip("/")
+    reader = spark.readStream.schema(RAW_SCHEMAS[raw_name]).option("basePath", root)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.parquet(f"{folder.rstrip('/')}/{raw_name}.parquet")
+    return reader.parquet(f"{root}/{raw_name}*.parquet")
