@@ -105,7 +105,7 @@ def publish_final_tables(
 
 def describe_final_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
     """Columns and types of the published tables that exist in the catalog."""
-    names = [n for n in TABLES if spark.catalog.tableExists(n, database)]
+    names = [n for n in TABLES if spark.catalog.tableExists(f"{database}.{n}" if database else n)]
     return describe_tables(spark, names, database)
 
 

@@ -127,7 +127,7 @@ def describe_tables(spark: SparkSession, names: Sequence[str], database: str | N
     """Columns of the named catalog tables: position and Spark SQL type name."""
     rows = []
     for name in names:
-        for i, col in enumerate(spark.catalog.listColumns(name, database) if database else spark.catalog.listColumns(name)):
+        for i, col in enumerate(spark.catalog.listColumns(_qualified(name, database))):
             rows.append((name, col.name, i + 1, col.dataType.lower()))
     return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
 
