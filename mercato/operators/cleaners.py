@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from mercato.operators.rules import (
+    compute_once,
     drop_columns,
     drop_incomplete,
     drop_repeated_rows,
@@ -83,6 +84,7 @@ def clean_order_row(df: DataFrame, times: tuple[str, ...] = ORDER_TIMES) -> Data
     return (
         df.transform(scrub_strings)
         .transform(parse_timestamps(*ORDER_TIMES))
+        .transform(compute_once)
         .transform(keep_chronological(*times))
         .transform(drop_incomplete)
     )
@@ -98,9 +100,10 @@ def valid_review_rows(df: DataFrame) -> DataFrame:
     return (
         df.transform(scrub_strings)
         .transform(keep_in_range("review_score", 1, 5))
+        .transform(drop_columns("review_comment_title", "review_comment_message"))
         .transform(parse_timestamps(*REVIEW_TIMES))
+        .transform(compute_once)
         .transform(keep_chronological(*REVIEW_TIMES))
-        .transform(drop_columns("review_comment_title", "review_comment_message"))
     )
 
 

@@ -80,6 +80,18 @@ def parse_timestamps(*columns: str) -> Rule:
     return lambda df: df.withColumns({c: parse_timestamp(c) for c in columns})
 
 
+def compute_once(df: DataFrame) -> DataFrame:
+    """Compute the current columns once per row before later filters read them.
+
+    Catalyst pushes a filter below the projection that defines its columns by
+    substituting their expressions, so a filter over parsed times would run
+    the scrub and parse regular expressions again for every reference.  A
+    one-row ``inline`` is a generator, which filters cannot pass, so each
+    expression runs once per row; it stays inside whole-stage code generation.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def keep_chronological(*columns: str) -> Rule:
     """Keep rows whose listed times never decrease; ties pass, a null fails."""
 
