@@ -17,6 +17,7 @@ skew-join handling.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,8 +122,30 @@ def reconcile_audit(
     return out
 
 
-def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+def _key_columns(name: str, pairs: Sequence[KeyPair]) -> list[str]:
+    cols: list[str] = []
+    for pair in pairs:
+        for _, table, key, _, _ in _pair_sides(pair):
+            if table == name and key not in cols:
+                cols.append(key)
+    return cols
+
+
+def _distinct_count(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several small tables in a single job."""
+    parts = [df.select(F.lit(name).alias("_t")) for name, df in tables.items()]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return {r["_t"]: r["count"] for r in stacked.groupBy("_t").count().collect()}
+
+
+def _checkpoint_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Checkpoint several tables at once, as concurrent jobs."""
+    names = list(tables)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        done = dict(zip(names, pool.map(lambda n: tables[n].checkpoint(eager=True), names)))
+    return done
 
 
 def cascade(
@@ -133,33 +156,42 @@ def cascade(
 ) -> tuple[dict[str, DataFrame], int]:
     """Trim all pairs repeatedly until a round removes nothing.
 
-    Each round filters every table by the keys of all its partners as they
-    stood at the start of the round.  The map is monotone, so starting from
-    the cleaned tables the rounds descend to the greatest fixpoint: the
-    largest sub-tables in which every pair holds.  Every round's tables are
-    checkpointed to the session's checkpoint folder, which cuts the lineage
-    and lets a lost executor recompute from the last round only.
+    Whether a row survives depends only on its key columns, so the fixpoint
+    is computed on each table's distinct key tuples, which are far narrower
+    and fewer than its rows.  Each round trims every table in turn by the
+    current keys of its partners; the map is monotone, so starting from the
+    cleaned tables the rounds descend to the greatest fixpoint, the largest
+    sub-tables in which every pair holds.  At the end of each round the key
+    tables are checkpointed, concurrently, to the session's checkpoint folder,
+    which cuts the lineage so a lost executor recomputes from the last round
+    only.  At the end every
+    table keeps the rows whose key tuple survived, with their multiplicity.
 
     Returns the consistent tables and the number of rounds run.
     """
-    current = {name: _checkpointed(spark, df) for name, df in cleaned.items()}
-    counts = {name: df.count() for name, df in current.items()}
-    active = [p for p in pairs if p.left in current and p.right in current]
+    active = [p for p in pairs if p.left in cleaned and p.right in cleaned]
+    key_cols = {name: _key_columns(name, active) for name in cleaned}
+    keys = _checkpoint_all(
+        {name: df.select(*cols).distinct() for name, df in cleaned.items() if (cols := key_cols[name])}
+    )
+    counts = _distinct_count(keys) if keys else {}
     rounds = 0
-    while max_rounds is None or rounds < max_rounds:
+    while keys and (max_rounds is None or rounds < max_rounds):
         rounds += 1
-        nxt = {}
-        for name, df in current.items():
-            trimmed = df
+        for name in keys:
+            trimmed = keys[name]
             for pair in active:
                 for _, table, key, other, other_key in _pair_sides(pair):
                     if table == name:
-                        trimmed = semi_join(trimmed, key, current[other], other_key)
-            nxt[name] = trimmed
-        nxt = {name: _checkpointed(spark, df) for name, df in nxt.items()}
-        new_counts = {name: df.count() for name, df in nxt.items()}
-        current = nxt
+                        trimmed = semi_join(trimmed, key, keys[other], other_key)
+            keys[name] = trimmed
+        keys = _checkpoint_all(keys)
+        new_counts = _distinct_count(keys)
         if new_counts == counts:
             break
         counts = new_counts
-    return current, rounds
+    consistent = {}
+    for name, df in cleaned.items():
+        cols = key_cols[name]
+        consistent[name] = df.join(keys[name], cols, "left_semi") if cols else df
+    return consistent, rounds

@@ -10,7 +10,8 @@ after a stop leaves complete, identical output.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ def _ordered(tables: Mapping[str, DataFrame]) -> list[str]:
     return [t for t in TABLES if t in tables]
 
 
+def _each(names: Iterable[str], work: Callable[[str], None]) -> None:
+    """Run independent per-table Spark jobs concurrently; the scheduler shares the cluster."""
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        for done in [pool.submit(work, name) for name in names]:
+            done.result()
+
+
 def clean_all_tables(
     spark: SparkSession, folder: str, output: str, fmt: str = "parquet", csv: bool = True
 ) -> DataFrame:
@@ -39,14 +48,16 @@ def clean_all_tables(
     out = output.rstrip("/")
     raw = read_raw_tables(spark, folder, fmt)
     names = _ordered(raw)
-    for name in names:
-        write_parquet(CLEANERS[name](raw[name]), f"{out}/cleaned/{name}")
+    _each(names, lambda name: write_parquet(CLEANERS[name](raw[name]), f"{out}/cleaned/{name}"))
     cleaned = {name: spark.read.parquet(f"{out}/cleaned/{name}") for name in names}
     final = reconcile(cleaned)
-    for name in names:
+
+    def write_final(name: str) -> None:
         write_parquet(final[name], f"{out}/final/{name}")
         if csv:
             write_csv(spark.read.parquet(f"{out}/final/{name}"), f"{out}/final_csv/{name}")
+
+    _each(names, write_final)
     counts = stage_counts(
         {
             name: {
@@ -83,8 +94,7 @@ def cascading_reconcile(
     out = output.rstrip("/")
     consistent, _ = cascade(spark, cleaned)
     names = _ordered(consistent)
-    for name in names:
-        write_parquet(consistent[name], f"{out}/{name}")
+    _each(names, lambda name: write_parquet(consistent[name], f"{out}/{name}"))
     counts = stage_counts({name: {"kept": spark.read.parquet(f"{out}/{name}")} for name in names})
     return counts.select("table_name", F.col("kept_rows").alias("rows"))
 
