@@ -422,3 +422,9 @@ def streaming_orders_per_month(spark: SparkSession, folder: str) -> DataFrame:
     sink, checkpoint = _stream_folders(spark, "stream-months")
     streams.run_to_end(streams.start_orders_per_month(spark, folder, sink, checkpoint))
     return streams.orders_per_month_table(spark, sink)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers, repeat buyers and repeat share per customer state."""
+    f = _m(spark, folder).final
+    return A.customer_retention(f["customers"], f["orders"])

@@ -483,3 +483,26 @@ def customer_rfm(orders: DataFrame, items: DataFrame, as_of: dt.date | str | Non
             "monetary",
         )
     )
+
+
+def customer_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Buyers and repeat buyers per customer state, most buyers first.
+
+    A buyer is a person (``customer_unique_id``) with at least one order; a
+    repeat buyer has two or more distinct orders.  ``customer_id`` changes with
+    every order, so only the person id shows whether a customer came back.
+    Counting distinct orders per (state, person) is partially aggregated, so
+    a state holding most buyers is reduced before its shuffle.
+    """
+    per_person = (
+        customers.select("customer_id", "customer_unique_id", "customer_state")
+        .join(orders.select("customer_id", "order_id"), "customer_id")
+        .groupBy("customer_state", "customer_unique_id")
+        .agg(F.count_distinct("order_id").alias("_orders"))
+    )
+    return (
+        per_person.groupBy("customer_state")
+        .agg(F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("_orders") >= 2).alias("repeat_buyers"))
+        .withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers"))
+        .orderBy(F.desc("buyers"))
+    )

@@ -214,3 +214,13 @@ SELECT o.customer_id,
        count(DISTINCT o.order_id) AS frequency, CAST(sum(i.price) AS DOUBLE) AS monetary
 FROM final_orders o LEFT JOIN final_items i ON o.order_id = i.order_id
 GROUP BY o.customer_id"""
+
+CUSTOMER_RETENTION_SQL = FINAL_TABLES_CTE + """,
+per_person AS (
+  SELECT c.customer_state, c.customer_unique_id, count(DISTINCT o.order_id) AS n
+  FROM final_customers c JOIN final_orders o ON c.customer_id = o.customer_id
+  GROUP BY c.customer_state, c.customer_unique_id
+)
+SELECT customer_state, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_share
+FROM per_person GROUP BY customer_state ORDER BY buyers DESC"""

@@ -50,10 +50,17 @@ def local_session(app_name: str = "mercato", cores: int | str = "*", shuffle_par
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh temporary one only if none is set."""
+    """The session's checkpoint folder.
+
+    Only a local session without ``spark.checkpoint.dir`` gets a fresh
+    temporary folder; on a cluster the setting must name a shared folder,
+    because a machine-local one would not survive the loss of that machine.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_CONF, None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for this cluster")
         current = tempfile.mkdtemp(prefix="mercato-checkpoint-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)

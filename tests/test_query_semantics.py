@@ -93,6 +93,18 @@ def test_size_freight_averages_over_sold_lines(tiny):
     assert [(r.product_id, r.avg_weight, r.avg_freight_value) for r in got] == [("p1", 500.0, 1.0)]
 
 
+def test_retention_counts_people_not_customer_ids(spark):
+    customers = spark.createDataFrame(
+        [("c1", "u1", "SP"), ("c2", "u1", "SP"), ("c3", "u2", "SP"), ("c4", "u3", "RJ")],
+        "customer_id string, customer_unique_id string, customer_state string",
+    )
+    orders = spark.createDataFrame(
+        [("o1", "c1"), ("o2", "c2"), ("o3", "c3"), ("o4", "c4"), ("o5", "c4")], "order_id string, customer_id string"
+    )
+    got = {r.customer_state: (r.buyers, r.repeat_buyers, r.repeat_share) for r in A.customer_retention(customers, orders).collect()}
+    assert got == {"SP": (2, 1, 0.5), "RJ": (1, 1, 1.0)}
+
+
 def _is_sorted(values, descending=False):
     return values == sorted(values, reverse=descending)
 
@@ -115,6 +127,7 @@ ORDERED = [
     ("review_score_by_price", "price", False),
     ("multi_item_orders", "items_in_order", True),
     ("category_sales_english", "total_revenue", True),
+    ("customer_retention", "buyers", True),
 ]
 
 

@@ -74,6 +74,7 @@ CASES = {
     "seller_performance": Q.SELLER_PERFORMANCE_SQL,
     "category_sales_english": Q.CATEGORY_SALES_ENGLISH_SQL,
     "customer_rfm": Q.CUSTOMER_RFM_SQL,
+    "customer_retention": Q.CUSTOMER_RETENTION_SQL,
 }
 
 _duck = {}
