@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.schema import KEY_PAIRS, KeyPair
+from mercato.session import scratch_folder
 
 _KEY = "_match_key"
 
@@ -140,12 +141,22 @@ def _distinct_count(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     return {r["_t"]: r["count"] for r in stacked.groupBy("_t").count().collect()}
 
 
-def _checkpoint_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Checkpoint several tables at once, as concurrent jobs."""
+def _stage_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write several tables as parquet under ``folder`` at once and read them back.
+
+    A written table cuts the lineage like a checkpoint, and unlike one it
+    carries its size, so later joins against it can be planned as broadcasts
+    when Spark's size check allows.
+    """
     names = list(tables)
+
+    def stage(name: str) -> DataFrame:
+        path = f"{folder}/{name}"
+        tables[name].write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-        done = dict(zip(names, pool.map(lambda n: tables[n].checkpoint(eager=True), names)))
-    return done
+        return dict(zip(names, pool.map(stage, names)))
 
 
 def cascade(
@@ -162,17 +173,20 @@ def cascade(
     current keys of its partners; the map is monotone, so starting from the
     cleaned tables the rounds descend to the greatest fixpoint, the largest
     sub-tables in which every pair holds.  At the end of each round the key
-    tables are checkpointed, concurrently, to the session's checkpoint folder,
-    which cuts the lineage so a lost executor recomputes from the last round
-    only.  At the end every
+    tables are written, concurrently, as parquet under the session's shared
+    checkpoint folder, which cuts the lineage so a lost executor recomputes
+    from the last round only.  At the end every
     table keeps the rows whose key tuple survived, with their multiplicity.
 
     Returns the consistent tables and the number of rounds run.
     """
     active = [p for p in pairs if p.left in cleaned and p.right in cleaned]
     key_cols = {name: _key_columns(name, active) for name in cleaned}
-    keys = _checkpoint_all(
-        {name: df.select(*cols).distinct() for name, df in cleaned.items() if (cols := key_cols[name])}
+    root = scratch_folder(spark, "cascade")
+    keys = _stage_all(
+        spark,
+        {name: df.select(*cols).distinct() for name, df in cleaned.items() if (cols := key_cols[name])},
+        f"{root}/round-0",
     )
     counts = _distinct_count(keys) if keys else {}
     rounds = 0
@@ -185,7 +199,7 @@ def cascade(
                     if table == name:
                         trimmed = semi_join(trimmed, key, keys[other], other_key)
             keys[name] = trimmed
-        keys = _checkpoint_all(keys)
+        keys = _stage_all(spark, keys, f"{root}/round-{rounds}")
         new_counts = _distinct_count(keys)
         if new_counts == counts:
             break

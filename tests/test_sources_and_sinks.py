@@ -104,3 +104,20 @@ def test_publish_to_an_embedded_database(spark):
     assert status["payments"].row_count == final["payments"].count()
     status = {r.table_name: r for r in batch.publish_final_tables(spark, tables, "jdbc", url=url, properties=props).collect()}
     assert status["sellers"].row_count == final["sellers"].count()
+
+
+def test_csv_exports_give_the_same_final_tables(spark):
+    """Raw tables exported to headed CSV files clean to the same final tables as the parquet ones."""
+    folder = sample("odd")
+    csv_folder = tempfile.mkdtemp(prefix="csv-export-")
+    for raw_name in ("order_headers", "order_lines", "sellers", "reviews"):
+        df = spark.read.parquet(f"{folder}/{raw_name}.parquet")
+        out = f"{csv_folder}/{raw_name}.csv"
+        # Spark writes a folder of part files; the reader takes the folder like a file.
+        (df.coalesce(1).write.option("header", True).option("escape", '"')
+         .option("nullValue", "").option("emptyValue", "").csv(out))
+    from_csv = Marketplace(spark, csv_folder, fmt="csv")
+    from_parquet = Marketplace(spark, folder)
+    for name in ("items", "sellers"):
+        assert same_rows(from_csv.final[name].collect(), from_parquet.final[name].collect()), name
+    assert from_csv.cleaned["orders"].count() == from_parquet.cleaned["orders"].count()
