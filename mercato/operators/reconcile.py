@@ -79,15 +79,6 @@ AUDIT_COLUMNS = (
 )
 
 
-def _side_counts(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
-    keys = distinct_keys(other, other_key).withColumn("_matched", F.lit(True))
-    joined = df.select(F.col(key).alias("_k")).join(keys, F.col("_k") == keys[_KEY], "left")
-    return joined.agg(
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count_if(F.col("_matched").isNotNull()).alias("rows_remaining"),
-    )
-
-
 def reconcile_audit(
     cleaned: Mapping[str, DataFrame], pairs: Sequence[KeyPair] = KEY_PAIRS
 ) -> DataFrame:
@@ -95,32 +86,57 @@ def reconcile_audit(
 
     Every pair starts from the cleaned tables, so the nine pairs give 18
     independent rows, including sides whose result a later pair overwrites.
-    Each count is one pass over the table with a left join to the other
-    side's distinct keys; the 18 counts run as one job.
+    Each table is scanned once: its key columns are left-joined to the
+    distinct keys of each partner, each join adding a match flag, and one
+    aggregate counts the rows and the matches of every side.  Distinct keys
+    never multiply rows.
     """
-    parts = []
+    sides: dict[str, list] = {}
     for pair in pairs:
         if pair.left not in cleaned or pair.right not in cleaned:
             continue
         for side, table, key, other, other_key in _pair_sides(pair):
-            counts = _side_counts(cleaned[table], key, cleaned[other], other_key)
-            parts.append(
-                counts.select(
-                    F.lit(pair.number).cast("bigint").alias("pair_no"),
+            sides.setdefault(table, []).append((pair.number, side, key, other, other_key))
+    if not sides:
+        raise ValueError("no key pair has both of its tables present")
+    parts = []
+    for table, entries in sides.items():
+        keys_needed = sorted({key for _, _, key, _, _ in entries})
+        flagged = cleaned[table].select(*keys_needed)
+        for i, (_, _, key, other, other_key) in enumerate(entries):
+            partner = distinct_keys(cleaned[other], other_key).select(
+                F.col(_KEY).alias(f"_k{i}"), F.lit(True).alias(f"_m{i}")
+            )
+            flagged = flagged.join(partner, flagged[key] == partner[f"_k{i}"], "left").drop(f"_k{i}")
+        counts = flagged.agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.col(f"_m{i}").isNotNull()).alias(f"_kept{i}") for i in range(len(entries))],
+        )
+        stacked = F.array(
+            *[
+                F.struct(
+                    F.lit(number).cast("bigint").alias("pair_no"),
                     F.lit(side).alias("side"),
-                    F.lit(table).alias("table_name"),
-                    F.col("rows_before"),
-                    F.lit(len(cleaned[table].columns)).cast("bigint").alias("columns_before"),
-                    (F.col("rows_before") - F.col("rows_remaining")).alias("rows_removed"),
-                    F.col("rows_remaining"),
+                    F.col(f"_kept{i}").alias("rows_remaining"),
                 )
+                for i, (number, side, _, _, _) in enumerate(entries)
+            ]
+        )
+        parts.append(
+            counts.select("_rows", F.inline(stacked)).select(
+                "pair_no",
+                "side",
+                F.lit(table).alias("table_name"),
+                F.col("_rows").alias("rows_before"),
+                F.lit(len(cleaned[table].columns)).cast("bigint").alias("columns_before"),
+                (F.col("_rows") - F.col("rows_remaining")).alias("rows_removed"),
+                "rows_remaining",
             )
-    if not parts:
-        raise ValueError("no key pair has both of its tables present")
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.orderBy("pair_no", "side")
 
 
 def _key_columns(name: str, pairs: Sequence[KeyPair]) -> list[str]:
