@@ -1,4 +1,7 @@
-"""Edge cases of the cleaning rules and table cleaners, on small hand-built rows."""
+"""Edge cases of the cleaning rules and table cleaners, on small hand-built rows.
+
+Every row here, including the deliberately dirty text, is made up for the tests.
+"""
 
 from __future__ import annotations
 

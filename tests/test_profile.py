@@ -1,4 +1,7 @@
-"""The data-quality profile on hand-built tables and on cleaned tables."""
+"""The data-quality profile on hand-built tables and on cleaned tables.
+
+The hand-built rows, dirty text included, are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Semantics of the analytical queries on small hand-built final tables, and their ordering."""
+"""Semantics of the analytical queries on small hand-built final tables, and their ordering.
+
+The hand-built rows are made up for the tests.
+"""
 
 from __future__ import annotations
 

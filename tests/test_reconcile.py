@@ -1,4 +1,7 @@
-"""Key reconciliation: one pass, the audit, and the cascading fixpoint against brute force."""
+"""Key reconciliation: one pass, the audit, and the cascading fixpoint against brute force.
+
+The small tables here are made up for the tests.
+"""
 
 from __future__ import annotations
 
