@@ -3,7 +3,7 @@
 These statements restate the cleaning and reconciliation rules in plain SQL
 over the raw tables, registered as views under their raw names.  Tests run
 them in DuckDB and compare the results with the Spark jobs.  ``FINAL_TABLES_CTE``
-is a WITH clause that every analytical reference query builds on.
+is a WITH clause that every analytical SQL restatement builds on.
 """
 
 from __future__ import annotations
