@@ -7,6 +7,7 @@ after a stop leaves complete, identical output.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,8 +107,11 @@ def publish_tables(
     Returns one row per table: name, 'loaded' or 'failed', and the rows now in
     the published table (null when failed).
     """
-    rows = []
-    for name, df in tables.items():
+    if target == "catalog" and database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+
+    def publish(name: str) -> tuple:
+        df = tables[name]
         try:
             if target == "catalog":
                 count = publish_to_catalog(df, name, database, location)
@@ -117,9 +121,14 @@ def publish_tables(
                 count = publish_to_jdbc(df, name, url, properties)
             else:
                 raise ValueError(f"unknown target {target!r}")
-            rows.append((name, "loaded", count))
+            return (name, "loaded", count)
         except Exception:
-            rows.append((name, "failed", None))
+            return (name, "failed", None)
+
+    # Tables load as concurrent jobs; one failure does not stop the others.
+    names = list(tables)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        rows = list(pool.map(publish, names))
     return spark.createDataFrame(rows, PUBLISH_SCHEMA)
 
 
