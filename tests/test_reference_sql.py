@@ -6,7 +6,7 @@ import pytest
 
 from conftest import duck, same_rows, sample
 from mercato import jobs
-from mercato.operators.profile_sql import PROFILE_RAW_TABLES_SQL
+from mercato.operators.profile_sql import PROFILE_CLEANED_TABLES_SQL, PROFILE_RAW_TABLES_SQL
 from mercato.plans import analytics_sql as Q
 from mercato.plans import cleaning_sql as C
 from mercato.streaming.streaming_sql import CLEANED_ORDERS_PER_MONTH_SQL
@@ -34,6 +34,7 @@ CASES = {
     "clean_all_tables": C.CLEAN_ALL_TABLES_SQL,
     "publish_tables": C.PUBLISH_TABLES_SQL,
     "profile_raw_tables": PROFILE_RAW_TABLES_SQL,
+    "profile_cleaned_tables": PROFILE_CLEANED_TABLES_SQL,
     "streaming_order_cleaning": C.CLEANED_ORDERS_SQL,
     "streaming_review_dedupe": C.CLEANED_REVIEWS_SQL,
     "streaming_orders_per_month": CLEANED_ORDERS_PER_MONTH_SQL,
