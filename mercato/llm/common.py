@@ -54,8 +54,10 @@ class RollingHash:
     def _grow(self, n: int) -> None:
         if len(self.up) <= n:
             size = max(n + 1, 2 * len(self.up), 1 << 16)
-            self.up = np.concatenate(([1], np.full(size - 1, BASE, np.uint64).cumprod(dtype=np.uint64))).astype(np.uint64)
-            self.down = np.concatenate(([1], np.full(size - 1, BASE_INVERSE, np.uint64).cumprod(dtype=np.uint64))).astype(np.uint64)
+            self.up, self.down = (
+                np.concatenate((np.ones(1, np.uint64), np.full(size - 1, base, np.uint64).cumprod(dtype=np.uint64)))
+                for base in (BASE, BASE_INVERSE)
+            )
 
     def prefix(self, data: bytes) -> np.ndarray:
         """Sums over the first 0, 1, ... bytes; pass them to ``of``."""

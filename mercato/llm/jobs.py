@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import byte_pairs, chat_format, personal_data, quality_classifier, quality_rules, toxicity, url_rules
+from mercato.llm import byte_pairs, chat_format, decontamination, near_duplicates, page_text, personal_data, quality_classifier, quality_rules, toxicity, url_rules
 from mercato.llm.common import labelled_sample, read_table
+from mercato.session import ensure_checkpoint_dir
 
 
 def default_ranks(spark: SparkSession) -> dict[bytes, int]:
@@ -130,3 +131,22 @@ def document_toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(_fold(4) != 2)
     model = toxicity.fit(_with_labels(documents, labels, "toxic", MAX_TOXICITY_LABELLED))
     return _scored(toxicity.score_toxicity(documents, model), _fold(4) == 2)
+
+
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of shingles, its group of near duplicates, and whether it stands for the group."""
+    return near_duplicates.group_near_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document and benchmark item of which it holds a passage; clean documents have none."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark_passages(documents, read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("passages").alias("p")).select("doc_id", "p.*")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its main text and the number of code points in it."""
+    ensure_checkpoint_dir(spark)
+    pages = page_text.extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
