@@ -96,13 +96,17 @@ class QualityModel:
 def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> QualityModel:
     """Learn from a bounded number of texts with labels 0 and 1.
 
-    Every fourth row, by a hash of its statistics, is kept for the calibration.
+    Every fourth row, by the hash of its text, is kept for the calibration.
     Without labelled rows, every text scores 0.5.
     """
     rows = (
-        labelled.select(_statistics_of(F.col(text)).alias("x"), F.col(label).cast("double").alias("y"))
-        .repartition(FIT_PARTITIONS, F.xxhash64("x"))
-        .withColumn("calibrates", F.pmod(F.xxhash64("x", F.lit("calibration")), F.lit(4)) == 0)
+        labelled.select(
+            _statistics_of(F.col(text)).alias("x"),
+            F.col(label).cast("double").alias("y"),
+            F.xxhash64(text).alias("hash"),
+        )
+        .repartition(FIT_PARTITIONS, "hash")
+        .withColumn("calibrates", F.pmod(F.xxhash64("hash"), F.lit(4)) == 0)
     )
 
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
