@@ -28,8 +28,8 @@ UNWANTED_CHAR = r"[^\x{22}-\x{5F}a-z" + WHITESPACE_CLASS + r"]"
 EDGE_WHITESPACE = r"^[" + WHITESPACE_CLASS + r"]+|[" + WHITESPACE_CLASS + r"]+\z"
 
 # ISO local date-time accepted by the timestamp parser: a date, optionally
-# followed by a space or T and a time with up to six fractional digits.
-ISO_LOCAL_DATETIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
+# followed by a space or T and a time with a fraction of any length (kept to microseconds).
+ISO_LOCAL_DATETIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 
 ZIP_WIDTH = 5
 

@@ -250,13 +250,14 @@ def delay_by_review_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_category_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    f = _m(spark, folder).final
-    return A.customer_category_purchases(f["customers"], f["orders"], f["items"], f["products"])
+    m = _m(spark, folder)
+    # The inner joins do what the trims of the other three tables would.
+    return A.customer_category_purchases(m.cleaned["customers"], m.cleaned["orders"], m.final["items"], m.cleaned["products"])
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    f = _m(spark, folder).final
-    return A.top_customers(f["customers"], f["orders"], f["items"])
+    m = _m(spark, folder)
+    return A.top_customers(m.cleaned["customers"], m.cleaned["orders"], m.final["items"])
 
 
 def product_size_freight(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,13 +266,13 @@ def product_size_freight(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    f = _m(spark, folder).final
-    return A.monthly_sales(f["orders"], f["items"])
+    m = _m(spark, folder)
+    return A.monthly_sales(m.cleaned["orders"], m.final["items"])
 
 
 def monthly_sales_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    f = _m(spark, folder).final
-    return A.monthly_sales_by_state(f["customers"], f["orders"], f["items"])
+    m = _m(spark, folder)
+    return A.monthly_sales_by_state(m.cleaned["customers"], m.cleaned["orders"], m.final["items"])
 
 
 def review_score_by_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,20 +341,22 @@ def publish_tables(
 ) -> DataFrame:
     """Publish the final tables as catalog tables, one status row per table.
 
-    Tables are external, under ``location`` or a new folder under the
-    session's checkpoint folder, so a rerun never meets a stale location.
+    Tables are external, under ``location`` or else the folder ``published`` of
+    the warehouse, and each run replaces the one before.
     """
+    location = location or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/published/{database or 'default'}"
     return batch.publish_final_tables(
-        spark, _m(spark, folder).final, "catalog", database, location or scratch_folder(spark, "published")
+        spark, _m(spark, folder).final, "catalog", database, location
     )
 
 
 def describe_tables(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
-    """Publish the final tables, then list their columns and types."""
-    status = publish_tables(spark, folder, database).collect()
-    failed = [r.table_name for r in status if r.status != "loaded"]
-    if failed:
-        raise RuntimeError(f"tables failed to publish: {', '.join(failed)}")
+    """Columns and types of the published tables; publishes the tables first where one is absent."""
+    present = [name for name in TABLES if name in _m(spark, folder).raw]
+    if not all(spark.catalog.tableExists(f"{database}.{name}" if database else name) for name in present):
+        failed = [r.table_name for r in publish_tables(spark, folder, database).collect() if r.status != "loaded"]
+        if failed:
+            raise RuntimeError(f"tables failed to publish: {', '.join(failed)}")
     return batch.describe_final_tables(spark, database)
 
 
@@ -381,7 +384,8 @@ def approx_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_top_sellers(_final(spark, folder, "items"))
+    cleaned = _m(spark, folder).cleaned
+    return approx.approx_top_sellers(cleaned["items"], sellers=cleaned["sellers"])
 
 
 # --- model -------------------------------------------------------------------

@@ -6,12 +6,10 @@ it, with both sides taken straight from cleaning (no cascade); rows keep their
 multiplicity and null keys never match.  ``cascade`` is the opt-in mode that
 repeats the trimming until every pair holds.
 
-Each trim is a left semi join against the *distinct* keys of the other side.
-The distinct is a partial aggregate, so the key side shrinks before its
-shuffle; when it is small enough Spark's size-checked broadcast threshold (or
-adaptive execution, from the measured shuffle size) turns the join into a
-broadcast, and otherwise a hot key on the probe side is split by adaptive
-skew-join handling.
+Each trim is a left semi join.  Adaptive execution splits a hot key of the
+trimmed side only where both sides go straight from their shuffle into the
+join, so the keys of the other side are taken as they are.  Only order lines,
+which repeat their keys many times, are first reduced to distinct keys.
 """
 
 from __future__ import annotations
@@ -26,6 +24,8 @@ from mercato.schema import KEY_PAIRS, KeyPair
 from mercato.session import scratch_folder
 
 _KEY = "_match_key"
+# The table that holds each of its keys many times.
+REPEATING = "items"
 
 
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:
@@ -33,9 +33,13 @@ def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     return df.select(F.col(key).alias(_KEY)).where(F.col(_KEY).isNotNull()).distinct()
 
 
-def semi_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
-    """Rows of ``left`` whose ``left_key`` occurs as ``right_key`` in ``right``."""
-    keys = distinct_keys(right, right_key)
+def semi_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str, repeats: bool = False) -> DataFrame:
+    """Rows of ``left`` whose ``left_key`` occurs as ``right_key`` in ``right``.
+
+    ``repeats`` says that ``right`` holds its keys many times each, so that
+    they are worth reducing before the shuffle.
+    """
+    keys = distinct_keys(right, right_key) if repeats else right.select(F.col(right_key).alias(_KEY))
     return left.join(keys, left[left_key] == keys[_KEY], "left_semi")
 
 
@@ -68,7 +72,7 @@ def reconcile(
     for name, df in cleaned.items():
         if name in decided:
             key, other, other_key = decided[name]
-            final[name] = semi_join(df, key, cleaned[other], other_key)
+            final[name] = semi_join(df, key, cleaned[other], other_key, other == REPEATING)
         else:
             final[name] = df
     return final
@@ -179,7 +183,6 @@ def cascade(
     spark: SparkSession,
     cleaned: Mapping[str, DataFrame],
     pairs: Sequence[KeyPair] = KEY_PAIRS,
-    max_rounds: int | None = None,
 ) -> tuple[dict[str, DataFrame], int]:
     """Trim all pairs repeatedly until a round removes nothing.
 
@@ -206,7 +209,7 @@ def cascade(
     )
     counts = _distinct_count(keys) if keys else {}
     rounds = 0
-    while keys and (max_rounds is None or rounds < max_rounds):
+    while keys:
         rounds += 1
         for name in keys:
             trimmed = keys[name]

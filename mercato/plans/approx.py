@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.operators.reconcile import semi_join
 from mercato.functions.columns import delivery_delay
 
 # Relative standard deviation of the distinct-count sketch (1%).
@@ -55,22 +56,14 @@ def approx_delay_quantiles(parsed_orders: DataFrame, customers: DataFrame) -> Da
     )
 
 
-def heavy_sellers(items: DataFrame, total_lines: int, share: float = 0.01) -> DataFrame:
-    """Sellers holding at least ``share`` of ``total_lines`` lines, with their line counts.
+def approx_top_sellers(items: DataFrame, share: float = 0.01, sellers: DataFrame | None = None) -> DataFrame:
+    """Heavy hitters among sellers: every seller with at least ``share`` of all lines.
 
-    Counting per seller is a partially aggregated group-by, so the work per
-    task is bounded by the number of sellers it sees, not by the lines of the
-    hottest seller.  The counts are exact, which is within any approximation
-    bound; only sellers at or above the threshold are returned.
+    With ``sellers``, only lines of these count.  Lines are counted per seller
+    before the sellers are looked up, so a hot seller is one row by then.
     """
-    threshold = share * total_lines
-    return (
-        items.groupBy("seller_id")
-        .agg(F.count(F.lit(1)).alias("line_count_approx"))
-        .where(F.col("line_count_approx") >= F.lit(threshold))
-    )
-
-
-def approx_top_sellers(items: DataFrame, share: float = 0.01) -> DataFrame:
-    """Heavy hitters among sellers: every seller with at least ``share`` of all lines."""
-    return heavy_sellers(items, items.count(), share)
+    counts = items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("line_count_approx"))
+    if sellers is not None:
+        counts = semi_join(counts, "seller_id", sellers, "seller_id")
+    total = counts.agg(F.sum("line_count_approx")).first()[0] or 0
+    return counts.where(F.col("line_count_approx") >= F.lit(share * total))

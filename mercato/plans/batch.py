@@ -15,7 +15,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from mercato.operators.cleaners import CLEANERS
 from mercato.operators.reconcile import cascade, reconcile
@@ -58,6 +57,8 @@ def clean_all_tables(
             write_csv(spark.read.parquet(f"{out}/final/{name}"), f"{out}/final_csv/{name}")
 
     _each(names, write_final)
+    # Written last: tables of earlier runs that this one lacks don't count.
+    write_parquet(spark.createDataFrame([(name,) for name in names], "table_name string"), f"{out}/tables")
     counts = stage_counts(
         {
             name: {
@@ -72,15 +73,10 @@ def clean_all_tables(
 
 
 def read_final_tables(spark: SparkSession, output: str) -> dict[str, DataFrame]:
-    """The final tables written by ``clean_all_tables`` under ``output``."""
+    """The final tables that the last run of ``clean_all_tables`` wrote under ``output``."""
     out = output.rstrip("/")
-    tables = {}
-    for name in TABLES:
-        try:
-            tables[name] = spark.read.parquet(f"{out}/final/{name}")
-        except AnalysisException:
-            continue
-    return tables
+    written = {row.table_name for row in spark.read.parquet(f"{out}/tables").collect()}
+    return {name: spark.read.parquet(f"{out}/final/{name}") for name in TABLES if name in written}
 
 
 def cascading_reconcile(

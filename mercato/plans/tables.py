@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators.cleaners import CLEANERS
-from mercato.operators.reconcile import semi_join
+from mercato.operators.reconcile import REPEATING, semi_join
 from mercato.schema import KEY_PAIRS, RAW_NAME, TABLES
 from mercato.sources.raw import read_raw_table
 
@@ -80,7 +80,7 @@ class Marketplace:
             else:
                 continue
             if other in self.cleaned:
-                return semi_join(cleaned, key, self.cleaned[other], other_key)
+                return semi_join(cleaned, key, self.cleaned[other], other_key, other == REPEATING)
         return cleaned
 
     def require(self, *names: str) -> None:

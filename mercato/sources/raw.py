@@ -24,10 +24,6 @@ CSV_NULL_TOKENS = (
     "nan", "null",
 )
 
-# Free-text tables whose fields may hold quoted line breaks; only these are
-# read with multiLine, which makes a CSV file unsplittable.
-MULTILINE_TABLES = frozenset({"reviews", "product_categories"})
-
 
 def _cast_by_name(c: Column, source: DataType, target: DataType) -> Column:
     if source == target:
@@ -79,15 +75,19 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
 
 
 def read_raw_table(
-    spark: SparkSession, folder: str, raw_name: str, fmt: str = "parquet"
+    spark: SparkSession, folder: str, raw_name: str, fmt: str = "parquet", multiline: bool = True
 ) -> DataFrame | None:
-    """Read one raw table with its declared schema, or None if it is absent."""
+    """Read one raw table with its declared schema, or None if it is absent.
+
+    A CSV file whose quoted fields hold no line breaks may be read with
+    ``multiline=False``, which lets several tasks share it.
+    """
     path = f"{folder.rstrip('/')}/{raw_name}.{fmt}"
     try:
         if fmt == "parquet":
             df = spark.read.parquet(path)
         elif fmt == "csv":
-            df = read_csv(spark, path, multiline=raw_name in MULTILINE_TABLES)
+            df = read_csv(spark, path, multiline=multiline)
         else:
             raise ValueError(f"unsupported format {fmt!r}")
     except AnalysisException as err:
@@ -110,9 +110,9 @@ def read_raw_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> d
 def read_raw_stream(spark: SparkSession, folder: str, raw_name: str, **options: str) -> DataFrame:
     """A raw table read as a stream of the parquet files landing in ``folder``.
 
-    Every file or folder of part files named ``<raw_name>*.parquet`` is part
-    of the stream: the first export ``orders.parquet`` as well as later
-    arrivals such as ``orders-0001.parquet``; each is read once.  The declared
+    The first export, such as ``orders.parquet``, and its later numbered parts,
+    such as ``orders-0001.parquet``, form the stream; each is read once.  Other
+    files, such as ``orders_backup.parquet``, are not part of it.  The declared
     schema is required for streams; ``options`` such as
     ``maxFilesPerTrigger`` pass through to the file source.
     """
@@ -120,4 +120,4 @@ def read_raw_stream(spark: SparkSession, folder: str, raw_name: str, **options:
     reader = spark.readStream.schema(RAW_SCHEMAS[raw_name]).option("basePath", root)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.parquet(f"{root}/{raw_name}*.parquet")
+    return reader.parquet(f"{root}/{raw_name}{{,-[0-9]*}}.parquet")

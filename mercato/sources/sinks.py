@@ -6,6 +6,7 @@ after a stop leaves complete, identical output.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,20 +24,24 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with a folder of headed CSV part files.
 
     Quotes are escaped by doubling, values keep their spaces, an empty string
-    stays distinguishable from null, and times use ``yyyy-MM-dd HH:mm:ss``.
+    stays distinguishable from null, and times use ``yyyy-MM-dd HH:mm:ss``,
+    followed by the fraction where there is one.
     """
+    times = {name: F.col(name).cast("string") for name, kind in df.dtypes if kind.startswith("timestamp")}
     (
-        df.write.mode("overwrite")
+        df.withColumns(times)
+        .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
 
 
+log = logging.getLogger(__name__)
+
 PUBLISH_SCHEMA = StructType(
     [
         StructField("table_name", StringType(), False),
@@ -123,6 +128,7 @@ def publish_tables(
                 raise ValueError(f"unknown target {target!r}")
             return (name, "loaded", count)
         except Exception:
+            log.exception("table %s was not published", name)
             return (name, "failed", None)
 
     # Tables load as concurrent jobs; one failure does not stop the others.

@@ -69,6 +69,32 @@ def test_customer_orders_revenue_counts_joined_rows(tiny):
     assert got == {"c1": (4, 25.0), "c2": (0, None)}
 
 
+def test_customers_pair_with_every_coordinate_of_their_zip(spark, tiny):
+    readings = spark.createDataFrame(
+        [("01000", 1.0, 2.0), ("01000", 1.0, 2.0), ("01000", 3.0, 4.0), (None, 5.0, 6.0)],
+        "geolocation_zip_code_prefix string, geolocation_lat double, geolocation_lng double",
+    )
+    got = sorted(A.customer_locations(tiny["customers"], readings).collect())
+    assert [tuple(r) for r in got[:3]] == [("c1", "city", 1.0, 2.0), ("c1", "city", 1.0, 2.0), ("c1", "city", 3.0, 4.0)]
+    assert [tuple(r) for r in got[3:]] == [("c2", "town", None, None)]
+
+
+def test_customer_reviews_count_orders_without_review_as_none(tiny):
+    assert [tuple(r) for r in A.customer_reviews(tiny["orders"], tiny["reviews"]).collect()] == [("c1", 4.0, 1)]
+    unreviewed = A.customer_reviews(tiny["orders"], tiny["reviews"].limit(0)).collect()
+    assert [tuple(r) for r in unreviewed] == [("c1", None, 0)]
+
+
+def test_purchases_count_lines_of_known_products(tiny):
+    got = A.customer_category_purchases(tiny["customers"], tiny["orders"], tiny["items"], tiny["products"]).collect()
+    assert [tuple(r) for r in got] == [("c1", "toys", 2)]
+
+
+def test_top_customers_sum_prices_without_freight(tiny):
+    got = A.top_customers(tiny["customers"], tiny["orders"], tiny["items"]).collect()
+    assert [tuple(r) for r in got] == [("c1", 25.0)]
+
+
 def test_revenue_contribution_multiplies_by_line_number(tiny):
     got = A.product_revenue_contribution(tiny["items"], tiny["products"]).collect()
     assert [(r.product_id, r.revenue_contribution) for r in got] == [("p1", 30.0)]

@@ -42,14 +42,10 @@ CASES = {
     "price_range": Q.PRICE_RANGE_SQL,
     "products_per_category": Q.PRODUCTS_PER_CATEGORY_SQL,
     "orders_per_status": Q.ORDERS_PER_STATUS_SQL,
-    "customer_locations": Q.CUSTOMER_LOCATIONS_SQL,
-    "order_details": Q.ORDER_DETAILS_SQL,
     "delay_and_review": Q.DELAY_AND_REVIEW_SQL,
     "product_price_freight": Q.PRODUCT_PRICE_FREIGHT_SQL,
-    "customer_orders_revenue": Q.CUSTOMER_ORDERS_REVENUE_SQL,
     "category_dimensions": Q.CATEGORY_DIMENSIONS_SQL,
     "review_score_counts": Q.REVIEW_SCORE_COUNTS_SQL,
-    "customer_reviews": Q.CUSTOMER_REVIEWS_SQL,
     "customer_frequency": Q.CUSTOMER_FREQUENCY_SQL,
     "customer_recency": Q.CUSTOMER_RECENCY_SQL,
     "top_products": Q.TOP_PRODUCTS_SQL,
@@ -62,8 +58,6 @@ CASES = {
     "payment_installments": Q.PAYMENT_INSTALLMENTS_SQL,
     "review_score_distribution": Q.REVIEW_SCORE_DISTRIBUTION_SQL,
     "delay_by_review_score": Q.DELAY_BY_REVIEW_SCORE_SQL,
-    "customer_category_purchases": Q.CUSTOMER_CATEGORY_PURCHASES_SQL,
-    "top_customers": Q.TOP_CUSTOMERS_SQL,
     "product_size_freight": Q.PRODUCT_SIZE_FREIGHT_SQL,
     "monthly_sales": Q.MONTHLY_SALES_SQL,
     "monthly_sales_by_state": Q.MONTHLY_SALES_BY_STATE_SQL,

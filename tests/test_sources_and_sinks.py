@@ -10,6 +10,7 @@ from conftest import same_rows, sample
 from mercato import jobs
 from mercato.plans import batch
 from mercato.plans.tables import Marketplace
+from mercato.functions.columns import parse_timestamp
 from mercato.sources.raw import read_csv, read_raw_tables
 from mercato.sources.sinks import publish_tables, write_csv
 
@@ -36,6 +37,28 @@ def test_csv_writer_round_trip_keeps_text_and_times(spark):
     assert same_rows(back.collect(), final.collect())
 
 
+def test_long_fractions_parse_and_survive_the_csv_files(spark):
+    texts = ["2022-01-31 10:00:00.1234567", "2022-01-31T10:00:00.123456789", "2022-01-31 10:00:00.5", "2022-01-31 10:00:00", "2022-01-31 10:00:00."]
+    times = spark.createDataFrame(list(enumerate(texts)), "n int, t string").select("n", parse_timestamp("t").alias("t"))
+    micros = [t and t.microsecond for _, t in sorted(times.collect())]
+    assert micros == [123456, 123456, 500000, 0, None]
+    out = tempfile.mkdtemp(prefix="csv-times-") + "/times"
+    write_csv(times, out)
+    back = spark.read.option("header", True).schema("n int, t timestamp_ntz").csv(out)
+    assert same_rows(back.collect(), times.collect())
+
+
+def test_a_rerun_on_fewer_tables_leaves_only_these(spark):
+    out = tempfile.mkdtemp(prefix="rerun-")
+    batch.clean_all_tables(spark, sample("odd"), out, csv=False)
+    assert len(batch.read_final_tables(spark, out)) == 9
+    folder = tempfile.mkdtemp(prefix="two-tables-")
+    for name in ("order_headers", "order_lines"):
+        spark.read.parquet(f"{sample('odd')}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    batch.clean_all_tables(spark, folder, out, csv=False)
+    assert sorted(batch.read_final_tables(spark, out)) == ["items", "orders"]
+
+
 def test_absent_tables_are_skipped(spark):
     folder = tempfile.mkdtemp(prefix="partial-")
     for name in ("order_headers", "order_lines"):
