@@ -10,12 +10,14 @@ thousand bytes.
 from __future__ import annotations
 
 import base64
+import uuid
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ SPLIT_PATTERN = (
 )
 NO_PAIR = 1 << 60
 # Encoded pieces that a Python worker remembers; only speed depends on it.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -38,50 +40,47 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece: merge the leftmost pair of least rank until none is left."""
-    n = len(piece)
     whole = ranks.get(piece)
     if whole is not None:
         return [whole]
-    width = 1 << max(1, n - 1).bit_length()
+    n, rank_of = len(piece), ranks.get
+    width = 1 << (n - 1).bit_length()
     # A leaf holds rank * width + position, so the minimum is the leftmost pair of least rank.
     tree = [NO_PAIR] * (2 * width)
     for i in range(n - 1):
-        rank = ranks.get(piece[i : i + 2])
+        rank = rank_of(piece[i : i + 2])
         if rank is not None:
             tree[width + i] = rank * width + i
     for node in range(width - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
     after = list(range(1, n + 1))  # start of the next live symbol
     before = list(range(-1, n - 1))
 
-    def update(i: int, value: int) -> None:
-        node = width + i
-        tree[node] = value
-        while node > 1:
-            node >>= 1
-            least = min(tree[2 * node], tree[2 * node + 1])
-            if tree[node] == least:
-                break
-            tree[node] = least
-
-    def pair_at(i: int) -> int:
-        """The value of the pair that starts with the live symbol at i."""
-        middle = after[i]
-        if middle >= n:
-            return NO_PAIR
-        rank = ranks.get(piece[i : after[middle]])
-        return NO_PAIR if rank is None else rank * width + i
-
     while tree[1] != NO_PAIR:
-        left = tree[1] % width
+        left = tree[1] & (width - 1)
         gone = after[left]
-        after[left] = after[gone]
-        if after[gone] < n:
-            before[after[gone]] = left
-        update(gone, NO_PAIR)
-        update(left, pair_at(left))
-        if before[left] >= 0:
-            update(before[left], pair_at(before[left]))
+        end = after[left] = after[gone]
+        if end < n:
+            before[end] = left
+        # The merged symbol makes new pairs with its live neighbours, and its right half makes none.
+        for at in (gone, left, before[left]):
+            if at < 0:
+                continue
+            value = NO_PAIR
+            if at != gone and after[at] < n:
+                rank = rank_of(piece[at : after[after[at]]])
+                if rank is not None:
+                    value = rank * width + at
+            node = width + at
+            while tree[node] != value:
+                tree[node] = value
+                if node == 1:
+                    break
+                beside = tree[node ^ 1]
+                if beside < value:
+                    value = beside
+                node >>= 1
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i : after[i]]])
@@ -100,18 +99,29 @@ class _Encoded(dict):
         return ids
 
 
+# Pieces that this Python worker has encoded, by the name of the rank table; later tasks go on with them.
+_known: dict[str, _Encoded] = {}
+
+
+def _encoder(table: str, ranks: Broadcast) -> _Encoded:
+    if table not in _known:
+        _known.clear()
+        _known[table] = _Encoded(ranks.value)
+    return _known[table]
+
+
 def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add column ``ids`` (array of int): the tokens of the whole text.
 
     Null and empty texts have no tokens.  A column already named ``ids`` is
     replaced.  The rank table, whose size the vocabulary fixes, is broadcast.
     """
-    shared = df.sparkSession.sparkContext.broadcast(ranks)
+    shared, table = df.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
     @F.pandas_udf("array<int>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces_of = regex.compile(SPLIT_PATTERN).findall
-        known = _Encoded(shared.value)
+        known = _encoder(table, shared)
         for batch in batches:
             out = []
             for value in batch:
