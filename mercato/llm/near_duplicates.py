@@ -29,6 +29,11 @@ TREES, FIRST_DEPTH, LAST_DEPTH = 20, 3, 12
 FUNCTIONS = 64
 # Nodes of up to so many documents are compared exhaustively.
 SMALL_NODE = 200
+# Documents that every part of an unsplit node shares.
+PIVOTS = 6
+# The share of equal minwise tokens from which two documents are compared in full: 4.5 standard deviations
+# below what pairs at the least similarity have.
+MARGIN = 4.5
 # Up to so many document ids are broadcast to find their texts; beyond, texts are joined by a shuffle.
 BROADCAST_IDS = 500_000
 
@@ -77,13 +82,12 @@ def _nodes(sets: DataFrame) -> DataFrame:
     rows = sets.select(F.explode(first).alias("node"), "id")
     found = []
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
-        sizes = rows.groupBy("node").agg(
-            F.count("*").alias("size"),
-            F.bit_xor(F.xxhash64("id")).alias("members"),
-            F.array_distinct(
-                F.array(F.min("id"), F.max("id"), *(F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(4)))
-            ).alias("pivots"),
-        ).where("size > 1").checkpoint()
+        sizes = (
+            rows.groupBy("node")
+            .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"))
+            .where("size > 1")
+            .checkpoint()
+        )
         # Trees often lead the same documents together; one such node is enough.
         small = sizes.where(F.col("size") <= SMALL_NODE).groupBy("size", "members").agg(F.min("node").alias("node"))
         found.append(rows.join(small, "node", "left_semi"))
@@ -99,7 +103,12 @@ def _nodes(sets: DataFrame) -> DataFrame:
             # documents that are in every part tie them together.
             parts = F.ceil(F.col("size") / (SMALL_NODE // 2)).cast("int")
             part = rest.select(F.xxhash64("node", F.pmod(F.xxhash64("id"), parts).cast("int")).alias("node"), "id")
-            pivots = large.select("node", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "pivots")
+            chosen = [F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(PIVOTS)]
+            pivots = (
+                rest.groupBy("node", "size")
+                .agg(F.array_distinct(F.array(*chosen)).alias("pivots"))
+                .select("node", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "pivots")
+            )
             found += [part, pivots.select(F.xxhash64("node", "part").alias("node"), F.explode("pivots").alias("id"))]
     every = found[0]
     for more in found[1:]:
@@ -107,6 +116,22 @@ def _nodes(sets: DataFrame) -> DataFrame:
     return every.distinct()
 
 
+def _promising(percent: int):
+    """A function that keeps the rows of a node whose minwise tokens allow a link with another of its rows."""
+    share = percent / 100
+    least = FUNCTIONS * share - MARGIN * (FUNCTIONS * share * (1 - share)) ** 0.5
+
+    def keep(node: pd.DataFrame) -> pd.DataFrame:
+        tokens = np.stack(node["minwise"])
+        equal = np.zeros((len(tokens), len(tokens)), np.int32)
+        for column in tokens.T:
+            equal += column[:, None] == column[None, :]
+        np.fill_diagonal(equal, 0)
+        return node.loc[equal.max(axis=1) >= least, ["node", "id"]]
+
+    return keep
+
+
 def _links(percent: int):
     """A function from the sets of one node to the links between them, as many as hold the linked together."""
 
@@ -149,20 +174,21 @@ def group_near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id"
     least ``percent`` of their union in common are linked, and component_id is
     the smallest key (a long) that links lead to.  kept marks the row that
     stands for its component.  Null, empty and blank texts link with nothing.
-    Rows with a null key have a null component, and rows that repeat a key are
-    kept or dropped alike.  No other columns are returned.
+    Rows with a null key have a null component.  Rows that repeat a key count as
+    one document with the links of all, and are kept or dropped alike.  No other columns are returned.
     """
     ensure_checkpoint_dir(df.sparkSession)
     key_column = F.col(key).cast("long")
     rows = df.select(key_column.alias("id"), _signatures(F.col(text)).alias("s")).select("id", "s.*").checkpoint()
     # One row stands for all texts with the same set, however many.
     sets = rows.where("n > 0 and id is not null").groupBy("set_id").agg(F.min("id").alias("id"), F.first("minwise").alias("minwise")).checkpoint()
-    nodes = _nodes(sets).checkpoint()
+    members = _nodes(sets).join(sets.select("id", "minwise"), "id")
+    nodes = members.groupBy("node").applyInPandas(_promising(percent), "node long, id long").checkpoint()
 
     ids = nodes.select("id").distinct()
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     full_set = F.pandas_udf(_full_sets, "array<long>")
-    texts = df.select(key_column.alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    texts = df.select(key_column.alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
     members = nodes.join(texts.select("id", full_set("text").alias("shingles")), "id")
     links = members.groupBy("node").applyInPandas(_links(percent), "a long, b long")
 
