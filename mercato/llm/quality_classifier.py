@@ -105,7 +105,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> Qualit
             F.col(label).cast("double").alias("y"),
             F.xxhash64(text).alias("hash"),
         )
-        .repartition(FIT_PARTITIONS, "hash")
+        .repartition(FIT_PARTITIONS)
         .withColumn("calibrates", F.pmod(F.xxhash64("hash"), F.lit(4)) == 0)
     )
 
