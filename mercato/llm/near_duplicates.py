@@ -4,8 +4,9 @@ Documents with equal shingle sets are taken together first.  Each of the others
 walks down several independent trees: at a node, a hash function that the path
 so far selects gives the document's minwise token, and documents with the same
 token go on together.  Similar sets tend to stay together, different ones part.
-Nodes that are small are compared exhaustively on the full sets; larger ones
-branch further.  Links join documents into groups.
+Very large nodes branch further, every document by several tokens, so that
+similar ones hardly ever part for good.  Where paths end, all documents of a
+node are compared, block by block.  Links join documents into groups.
 """
 
 from __future__ import annotations
@@ -24,16 +25,17 @@ from mercato.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 85
 # A pair of similarity s shares a node at the first depth with probability 1 - (1 - s ** FIRST_DEPTH) ** TREES:
-# all but about one in 10 ** 8 of pairs at 0.85.
-TREES, FIRST_DEPTH, LAST_DEPTH = 20, 3, 12
+# all but about one in 10 ** 8 of pairs at 0.85, and one in 10 ** 6 at 0.8.
+TREES, FIRST_DEPTH, LAST_DEPTH = 20, 3, 7
 FUNCTIONS = 64
-# Nodes of up to so many documents are compared exhaustively.
-SMALL_NODE = 200
-# Documents that every part of an unsplit node shares.
-PIVOTS = 6
-# The share of equal minwise tokens from which two documents are compared in full: 4.5 standard deviations
-# below what pairs at the least similarity have.
-MARGIN = 4.5
+# Nodes of more documents branch, down to the last depth.  With two tokens for each document, a pair at 0.85
+# that shares a node ends a path together with probability 0.97 in every tree, at any depth.
+WHOLE_NODE, BRANCHES = 2000, 2
+# Every two blocks of about so many documents of a node are compared.
+BLOCK = 500
+# The share of equal minwise tokens from which two documents are compared in full: so many standard deviations
+# below what pairs at the least similarity have.  About one in 10 ** 8 of them has fewer.
+MARGIN = 6.4
 # Up to so many document ids are broadcast to find their texts; beyond, texts are joined by a shuffle.
 BROADCAST_IDS = 500_000
 
@@ -69,8 +71,18 @@ def _signatures(text: Column) -> Column:
     return signed(text)
 
 
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Rows (node, id, size) as smaller nodes (node, id), one for every two blocks of a node."""
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own, other = F.pmod(F.xxhash64("id"), blocks).cast("int"), F.col("other")
+    others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda block: (block != own) | (blocks == 1))
+    return rows.select("node", "id", own.alias("own"), F.explode(others).alias("other")).select(
+        F.xxhash64("node", F.least("own", other), F.greatest("own", other)).alias("node"), "id"
+    )
+
+
 def _nodes(sets: DataFrame) -> DataFrame:
-    """Rows (node, id) of all nodes to compare, of at most about ``SMALL_NODE`` documents each."""
+    """Rows (node, id) of all nodes to compare, of at most about two blocks each."""
 
     def token(function: Column) -> Column:
         return F.get("minwise", function.cast("int"))
@@ -88,32 +100,21 @@ def _nodes(sets: DataFrame) -> DataFrame:
             .where("size > 1")
             .checkpoint()
         )
+        ends = (F.col("size") <= WHOLE_NODE) | F.lit(depth == LAST_DEPTH)
         # Trees often lead the same documents together; one such node is enough.
-        small = sizes.where(F.col("size") <= SMALL_NODE).groupBy("size", "members").agg(F.min("node").alias("node"))
-        found.append(rows.join(small, "node", "left_semi"))
-        large = sizes.where(F.col("size") > SMALL_NODE)
+        whole = sizes.where(ends).groupBy("size", "members").agg(F.min("node").alias("node"))
+        found.append(_blocks(rows.join(whole, "node")))
+        large = sizes.where(~ends)
         if large.isEmpty():
             break
-        rest = rows.join(large, "node")
-        if depth < LAST_DEPTH:
-            function = F.pmod(F.xxhash64("node", F.lit(depth)), F.lit(FUNCTIONS))
-            rows = rest.select("node", "id").join(sets.select("id", "minwise"), "id").select(F.xxhash64("node", token(function)).alias("node"), "id").checkpoint()
-        else:
-            # What is still together is alike throughout: parts of a node are compared on their own, and a few
-            # documents that are in every part tie them together.
-            parts = F.ceil(F.col("size") / (SMALL_NODE // 2)).cast("int")
-            part = rest.select(F.xxhash64("node", F.pmod(F.xxhash64("id"), parts).cast("int")).alias("node"), "id")
-            chosen = [F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(PIVOTS)]
-            pivots = (
-                rest.groupBy("node", "size")
-                .agg(F.array_distinct(F.array(*chosen)).alias("pivots"))
-                .select("node", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "pivots")
-            )
-            found += [part, pivots.select(F.xxhash64("node", "part").alias("node"), F.explode("pivots").alias("id"))]
+        function = F.pmod(F.xxhash64("node", F.lit(depth)), F.lit(FUNCTIONS))
+        children = F.array(*(F.xxhash64("node", F.lit(k), token((function + k) % FUNCTIONS)) for k in range(BRANCHES)))
+        rest = rows.join(large.select("node"), "node").join(sets.select("id", "minwise"), "id")
+        rows = rest.select(F.explode(children).alias("node"), "id").checkpoint()
     every = found[0]
     for more in found[1:]:
         every = every.union(more)
-    return every.distinct()
+    return every
 
 
 def _promising(percent: int):

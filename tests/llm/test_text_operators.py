@@ -189,6 +189,18 @@ def test_near_duplicates_link_as_brute_force_does(spark):
     assert near_duplicates.group_near_duplicates(df.limit(0)).count() == 0
 
 
+def test_edited_copies_are_found_among_many_texts_that_share_a_passage(spark):
+    passage = prose(3, 178)
+    texts = {i: f"{passage} {prose(1000 + i, 22)}" for i in range(3000)}  # any two about 0.8 alike
+    for i in range(300):  # copies with three of their own words changed, 0.86 like their originals
+        words = texts[i].split()
+        for k in range(3):
+            words[181 + 5 * k + i % 5] = f"w{i}"
+        texts[5000 + i] = " ".join(words)
+    out = near_duplicates.group_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in out.collect()} == {i: i % 5000 for i in texts}
+
+
 # --- byte pairs ---
 
 
