@@ -10,6 +10,10 @@ from mercato.llm.common import read_table
 from mercato.session import scratch_folder
 
 
+# Documents count as near duplicates from this similarity on.
+DUPLICATE_PERCENT = 80
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     scored = quality_classifier.score_quality(docs, jobs.quality_model(spark, sf_dir), out="__score")
@@ -18,7 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates."""
-    dropped = near_duplicates.group_near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    dropped = near_duplicates.group_near_duplicates(docs, percent=DUPLICATE_PERCENT).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
