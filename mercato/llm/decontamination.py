@@ -1,10 +1,11 @@
 """Finding benchmark passages in documents, also slightly changed ones.
 
-Benchmark items are cut into overlapping windows.  By the q-gram lemma, a text
-within k edits of a window of n bytes shares at least n - q + 1 - k * q of its
-q-grams, and they lie on neighbouring diagonals (position in the document less
-position in the window).  Shared q-grams are counted in overlapping bands of
-diagonals; only regions that reach the bound are aligned, within their band.
+A window of every benchmark item starts at each of its words, so that any passage
+of a window's length and one word more holds a whole window.  By the q-gram lemma,
+a text within k edits of a window of n bytes shares at least n - q + 1 - k * q of
+its q-grams, and they lie on neighbouring diagonals (position in the document less
+position in the item).  Shared q-grams are counted in overlapping bands of
+diagonals; only windows that reach the bound are aligned, within their band.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Q = 8
-WINDOW, STEP = 100, 50
+WINDOW = 60
 EDITS_PER_BYTE = 0.07
 # Benchmark items are searched in blocks of about so many bytes; the index of one block is broadcast.
 BLOCK_BYTES = 32 << 20
@@ -32,8 +33,10 @@ def normalized(text: str | None) -> bytes:
 
 
 def _grams(data: bytes) -> np.ndarray:
-    """Every run of eight bytes as one number."""
-    return np.ndarray((max(0, len(data) - Q + 1),), "<u8", data, strides=(1,)) if len(data) >= Q else np.empty(0, "<u8")
+    """Every run of ``Q`` bytes (eight at most) as one number."""
+    if len(data) < Q:
+        return np.empty(0, "<u8")
+    return np.ndarray((len(data) - Q + 1,), "<u8", data + bytes(8 - Q), strides=(1,)) & np.uint64((1 << 8 * Q) - 1)
 
 
 def _slots(grams: np.ndarray) -> np.ndarray:
@@ -59,21 +62,29 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.windows: list[tuple[int, bytes, int]] = []  # item, bytes, edit budget
+        starts, grams, places = [], [np.empty(0, "<u8")], [np.empty(0, np.int64)]
+        self.length = 0  # of all items in a row, with a gap after each that no window spans
         for item, text in items:
             data = normalized(text)
-            for start in range(0, max(1, len(data) - WINDOW + STEP), STEP):
-                part = data[max(0, min(start, len(data) - WINDOW)) :][:WINDOW]
-                if len(part) >= Q:
-                    # No more edits than leave one shared q-gram.
-                    self.windows.append((item, part, min(int(EDITS_PER_BYTE * len(part)), (len(part) - Q) // Q)))
-        grams = [_grams(part) for _, part, _ in self.windows]
-        every = np.concatenate(grams) if grams else np.empty(0, "<u8")
+            if len(data) < Q:
+                continue
+            last = max(0, len(data) - WINDOW)
+            words = [0, *(i + 1 for i, byte in enumerate(data[:last]) if byte == 32)]
+            for start in sorted({min(start, last) for start in words} | {last}):
+                part = data[start : start + WINDOW]
+                # No more edits than leave one shared q-gram.
+                self.windows.append((item, part, min(int(EDITS_PER_BYTE * len(part)), (len(part) - Q) // Q)))
+                starts.append(self.length + start)
+            grams.append(_grams(data))
+            places.append(self.length + np.arange(len(grams[-1])))
+            self.length += len(data) + WINDOW
+        every = np.concatenate(grams)
         order = np.argsort(every, kind="stable")
-        self.grams = every[order]
-        self.window = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.offset = np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else np.empty(0, np.int64)
-        self.needed = np.array([len(part) - Q + 1 - edits * Q for _, part, edits in self.windows])
-        self.least = self.needed.min(initial=WINDOW)
+        self.grams, self.place = every[order], np.concatenate(places)[order]
+        self.start = np.array(starts, np.int64)
+        self.size = np.array([len(part) for _, part, _ in self.windows], np.int64)
+        self.needed = np.array([len(part) - Q + 1 - edits * Q for _, part, edits in self.windows], np.int64)
+        self.least = int(self.needed.min(initial=WINDOW))
         self.table = np.zeros(1 << _TABLE_BITS, bool)
         self.table[_slots(self.grams)] = True
         self.band = max((edits for *_, edits in self.windows), default=0) + 1
@@ -103,17 +114,29 @@ class PassageIndex:
         first = np.searchsorted(self.grams, grams[place], "left")
         count = np.searchsorted(self.grams, grams[place], "right") - first
         entry = np.repeat(first - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
-        # Diagonals start at -WINDOW; bands of twice the width overlap by half.
-        diagonal = np.repeat(place, count) - self.offset[entry] + WINDOW
-        bands = len(data) // self.band + WINDOW + 2
-        low = self.window[entry] * bands + diagonal // self.band
-        keys, shared = np.unique(np.concatenate([low, low - 1]), return_counts=True)
-        enough = shared >= self.needed[keys // bands]
-        for key in keys[enough]:
-            item, part, edits = self.windows[key // bands]
-            if found.get(item, (edits + 1,))[0] == 0:
+        # Diagonals start at -length; bands of twice the width overlap by half, and number b starts at (b - 1) * width.
+        at = self.place[entry]
+        low = (np.repeat(place, count) - at + self.length) // self.band + 1
+        keys = np.unique(np.concatenate([low, low - 1]) * self.length + np.concatenate([at, at]))
+        # Only where enough q-grams lie within the length of a window can a window have its number.
+        ahead = min(self.least - 1, len(keys))
+        starts = keys[: len(keys) - ahead]
+        close = starts[keys[ahead:] - starts <= WINDOW - Q]
+        band, at = np.divmod(close, self.length)
+        first = np.searchsorted(self.start, at - WINDOW + Q, "left")
+        count = np.searchsorted(self.start, at, "right") - first
+        window = np.repeat(first - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
+        band, window = np.divmod(np.unique(np.repeat(band, count) * len(self.windows) + window), len(self.windows))
+        begin = band * self.length + self.start[window]
+        shared = np.searchsorted(keys, begin + self.size[window] - Q, "right") - np.searchsorted(keys, begin, "left")
+        enough = np.flatnonzero(shared >= self.needed[window])
+        missing = self.size[window] - Q + 1 - shared
+        for i in enough[np.argsort(missing[enough], kind="stable")]:
+            item, part, edits = self.windows[window[i]]
+            # Every edit costs at most Q shared q-grams.
+            if -(-missing[i] // Q) >= found.get(item, (edits + 1,))[0]:
                 continue
-            at = int(key % bands) * self.band - WINDOW
+            at = int(band[i] - 1) * self.band - self.length + int(self.start[window[i]])
             region = data[max(0, at - self.band) : max(0, at + 3 * self.band + len(part))]
             distance, end = least_edits(part, region)
             if distance <= edits and distance < found.get(item, (edits + 1,))[0]:
@@ -124,9 +147,9 @@ def find_benchmark_passages(df: DataFrame, benchmark: DataFrame, text: str = "te
     """Add column ``out``: the benchmark items of which the text holds a passage.
 
     An entry has item_id, edits (in bytes of the normalized text) and the
-    passage.  A window of 100 bytes, or a whole shorter item, counts as a
-    passage within edits of 7 % of its length.  Items of fewer than eight bytes,
-    null items and null or empty texts match nothing.  ``benchmark`` has a
+    passage.  A window of 60 bytes from the start of a word, or a whole shorter
+    item, counts as a passage within edits of 7 % of its length.  Items of fewer
+    than eight bytes, null items and null or empty texts match nothing.  ``benchmark`` has a
     long item_id and text; repeated items count once.  A column already named
     ``out`` is replaced.
     """

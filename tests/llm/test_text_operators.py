@@ -126,6 +126,16 @@ def test_changed_benchmark_passages_are_found(spark):
     assert none.where(F.size("passages") > 0).count() == 0
 
 
+def test_short_passages_are_found_wherever_they_lie_in_an_item():
+    item = prose(5, 60)
+    index = decontamination.PassageIndex([(1, prose(4, 60)), (2, item), (3, prose(6, 5))])
+    words = item.split()
+    for at in range(len(words) - 12):
+        passage = " ".join(words[at : at + 12])
+        assert {k: v[0] for k, v in index.find(f"{prose(70, 50)} {passage} {prose(71, 50)}".encode()).items()} == {2: 0}
+    assert index.find(prose(72, 3000).encode()) == {}
+
+
 # --- urls and pages ---
 
 
