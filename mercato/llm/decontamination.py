@@ -17,9 +17,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Q = 8
+Q = 7
 WINDOW = 60
-EDITS_PER_BYTE = 0.07
+# Leaves room for a replaced letter in every second word; at this length and Q, 12 shared q-grams remain.
+EDITS_PER_BYTE = 0.1
 # Benchmark items are searched in blocks of about so many bytes; the index of one block is broadcast.
 BLOCK_BYTES = 32 << 20
 # Bytes of a document that are looked at together.
@@ -117,7 +118,8 @@ class PassageIndex:
         # Diagonals start at -length; bands of twice the width overlap by half, and number b starts at (b - 1) * width.
         at = self.place[entry]
         low = (np.repeat(place, count) - at + self.length) // self.band + 1
-        keys = np.unique(np.concatenate([low, low - 1]) * self.length + np.concatenate([at, at]))
+        keys = np.sort(np.concatenate([low, low - 1]) * self.length + np.concatenate([at, at]))
+        keys = keys[np.diff(keys, prepend=-1) > 0]
         # Only where enough q-grams lie within the length of a window can a window have its number.
         ahead = min(self.least - 1, len(keys))
         starts = keys[: len(keys) - ahead]
@@ -148,8 +150,8 @@ def find_benchmark_passages(df: DataFrame, benchmark: DataFrame, text: str = "te
 
     An entry has item_id, edits (in bytes of the normalized text) and the
     passage.  A window of 60 bytes from the start of a word, or a whole shorter
-    item, counts as a passage within edits of 7 % of its length.  Items of fewer
-    than eight bytes, null items and null or empty texts match nothing.  ``benchmark`` has a
+    item, counts as a passage within edits of 10 % of its length.  Items of fewer
+    than seven bytes, null items and null or empty texts match nothing.  ``benchmark`` has a
     long item_id and text; repeated items count once.  A column already named
     ``out`` is replaced.
     """

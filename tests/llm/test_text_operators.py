@@ -136,6 +136,13 @@ def test_short_passages_are_found_wherever_they_lie_in_an_item():
     assert index.find(prose(72, 3000).encode()) == {}
 
 
+def test_passages_with_a_changed_letter_in_every_ten_are_found():
+    item = prose(5, 60)
+    index = decontamination.PassageIndex([(1, prose(4, 60)), (2, item)])
+    changed = "".join("#" if i % 10 == 5 else letter for i, letter in enumerate(item))
+    assert {k: v[0] for k, v in index.find(f"{prose(70, 50)} {changed} {prose(71, 50)}".encode()).items()} == {2: 6}
+
+
 # --- urls and pages ---
 
 
