@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import uuid
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,8 +26,10 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 NO_PAIR = 1 << 60
-# Encoded pieces that a Python worker remembers; only speed depends on it.
+# Encoded pieces that a Python worker remembers, and the most characters that one of
+# them has: about 80 MB in all.  Only speed depends on these bounds.
 REMEMBERED = 500_000
+REMEMBERED_CHARS = 40
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -89,13 +90,17 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class _Encoded(dict):
-    """Ids by piece, made when first asked for."""
+    """Ids by piece, as little-endian 32-bit integers, made when first asked for."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
 
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self[piece] = merge_pairs(piece.encode("utf-8"), self.ranks)
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(merge_pairs(piece.encode("utf-8"), self.ranks), "<i4").tobytes()
+        if len(piece) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
         return ids
 
 
@@ -110,28 +115,38 @@ def _encoder(table: str, ranks: Broadcast) -> _Encoded:
     return _known[table]
 
 
-def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids") -> DataFrame:
+def _token_bytes(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    return {rank: piece for piece, rank in ranks.items()}
+
+
+def encode(
+    df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids", decoded: str | None = None
+) -> DataFrame:
     """Add column ``ids`` (array of int): the tokens of the whole text.
 
-    Null and empty texts have no tokens.  A column already named ``ids`` is
-    replaced.  The rank table, whose size the vocabulary fixes, is broadcast.
+    With ``decoded``, that column gets the bytes that the ids stand for, made in
+    the same Python step, so that a round trip starts one worker a task.  Null
+    and empty texts have no tokens and decode to no bytes; repeated rows are
+    encoded alike and all stay; a very long text is encoded whole, in time that
+    grows little faster than its length.  Columns already named ``ids`` or
+    ``decoded`` are replaced.  The rank table, whose size the vocabulary fixes,
+    is broadcast.
     """
     shared, table = df.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("struct<ids: array<int>, decoded: binary>" if decoded else "struct<ids: array<int>>")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces_of = regex.compile(SPLIT_PATTERN).findall
         known = _encoder(table, shared)
+        token = _token_bytes(shared.value).__getitem__ if decoded else None
         for batch in batches:
-            out = []
-            for value in batch:
-                if len(known) > REMEMBERED:
-                    known.clear()
-                pieces = pieces_of(value) if value else ()
-                out.append(np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.int32))
-            yield pd.Series(out, dtype=object)
+            out = {"ids": [np.frombuffer(b"".join(map(known.__getitem__, pieces_of(v) if v else ())), "<i4") for v in batch]}
+            if decoded:
+                out["decoded"] = [b"".join(map(token, row.tolist())) for row in out["ids"]]
+            yield pd.DataFrame({name: pd.Series(rows, dtype=object) for name, rows in out.items()})
 
-    return df.withColumn(ids, encoded(F.col(text)))
+    both = df.withColumn("__encoded", encoded(F.col(text)))
+    return both.withColumns({ids: F.col("__encoded.ids")} | ({decoded: F.col("__encoded.decoded")} if decoded else {})).drop("__encoded")
 
 
 def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", out: str = "decoded") -> DataFrame:
@@ -140,7 +155,7 @@ def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", out:
 
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = {rank: piece for piece, rank in shared.value.items()}.__getitem__
+        token = _token_bytes(shared.value).__getitem__
         for batch in batches:
             yield pd.Series([b"" if row is None else b"".join(map(token, row.tolist())) for row in batch], dtype=object)
 
