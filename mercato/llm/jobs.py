@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import byte_pairs, chat_format, decontamination, near_duplicates, page_text, personal_data, quality_classifier, quality_rules, toxicity, url_rules
+from mercato.llm import byte_pairs, chat_format, decontamination, near_duplicates, page_text, personal_data, quality_classifier, quality_rules, toxicity
+from mercato.llm import url_rules, word_pieces
 from mercato.llm.common import labelled_sample, read_table
 from mercato.session import ensure_checkpoint_dir
 
@@ -28,6 +29,17 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: number of word-based tokens, and digests of their ids and of the text decoded from them."""
+    vocabulary = word_pieces.read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return word_pieces.encode(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary, keep_text=False).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        word_pieces.ids_digest(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: counts, positions and a digest of the personal data in its text."""
     kinds = ("email", "ip", "card", "phone")
