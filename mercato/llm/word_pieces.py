@@ -4,14 +4,14 @@ A corpus holds few distinct words next to all the words it has, so each is
 encoded once:
 
 1. Tasks split the texts into words and number the distinct words of each block
-   of documents.  The words of all blocks are written as one table.
-2. The distinct words of that table are encoded, and decoded again by joining
-   their ids to the pieces of the vocabulary.
-3. The results go back to their blocks, where the numbers of a document's words
-   say which ids belong at which position.
-
-A common word is one row a block, not one row for every time it is used, and
-no task holds more than one block or the words of one shuffle partition.
+   of documents.
+2. Every distinct word goes to its bucket, which encodes it once for all blocks.
+3. The ids go back to the blocks, where the numbers of a document's words say
+   which ids belong at which position.
+4. To decode, ids are joined to the pieces of the vocabulary.
+
+A common word travels once a block, not once for every time it is used, and no
+task holds more than one block or one bucket's distinct words.
 """
 
 from __future__ import annotations
@@ -33,12 +33,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from mercato.session import scratch_folder
-
 # The published split pattern of the vocabulary, for texts in lower case; \s is spelled out as White_Space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 # A block of documents ends when it has this many characters.
 BLOCK_CHARS = 32_000_000
+# Distinct words are dealt over so many buckets by a hash; one bucket's words must fit in a task.
+BUCKETS = 1024
 BLOCK, NUMBERS = "__block", "__numbers"
 
 
@@ -61,6 +61,13 @@ class WordVocabulary:
     special: dict[str, int]
     word_end: str
 
+    def pieces(self) -> np.ndarray:
+        """The piece of each id."""
+        both = self.ids | self.special
+        out = np.full(max(both.values()) + 1, "", object)
+        out[list(both.values())] = list(both)
+        return out
+
 
 def read_vocabulary(spark: SparkSession, path: str) -> WordVocabulary:
     """The vocabulary of a tokenizer's JSON file, read with Spark from any store."""
@@ -129,29 +136,31 @@ class _Numbers(dict):
         return number
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], text: str, split: WordSplitter, size: int) -> Iterator[tuple[str, pa.Table, _Numbers, list[bytes]]]:
+def pack(numbers: np.ndarray) -> bytes:
+    """Small integers, compressed: first the low bytes of all, then the next ones, which are mostly alike."""
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack(*packed: bytes) -> np.ndarray:
+    """The integers of several ``pack`` results, one after the other."""
+    parts = [np.frombuffer(zlib.decompress(p), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel() for p in packed]
+    return np.concatenate(parts).astype(np.int64) if parts else np.empty(0, np.int64)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], text: str, split: WordSplitter, size: int) -> Iterator[tuple[str, pa.Table, list[str], list[bytes]]]:
     """Cuts the rows of a task into blocks: name, rows, distinct words, and per row the numbers of its words."""
     for at, batch in enumerate(batches):
         texts = batch.column(text).to_pylist()
         chars = np.cumsum([len(t or "") for t in texts])
         cuts = [0, *(np.flatnonzero(np.diff(chars // size)) + 1).tolist(), len(texts)]
         for start, end in zip(cuts, cuts[1:]):
-            numbers, coded, seen = _Numbers(), [], hashlib.blake2b(digest_size=8)
+            numbers, coded = _Numbers(), []
             for value in texts[start:end]:
                 words = split(value)
-                found = np.fromiter(map(numbers.__getitem__, words), "<i4", len(words)).tobytes()
-                coded.append(zlib.compress(found, 1))
-            seen.update("\0".join(numbers).encode())
-            name = f"{TaskContext.get().partitionId()}.{at}.{start}.{seen.hexdigest()}"
-            yield name, pa.Table.from_batches([batch.slice(start, end - start)]), numbers, coded
-
-
-def _decoded_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Distinct ``words`` (word, ids) with ``decoded``: the pieces of their ids, in order, with spaces between them."""
-    # An inner posexplode would filter by the size of ids, and so encode, before the words are distinct.
-    parts = words.select("word", F.posexplode_outer("ids").alias("at", "id")).join(F.broadcast(pieces), "id")
-    ordered = parts.groupBy("word").agg(F.array_sort(F.collect_list(F.struct("at", "id", "piece"))).alias("p"))
-    return ordered.select("word", F.col("p.id").alias("ids"), F.array_join("p.piece", " ").alias("decoded"))
+                coded.append(pack(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))))
+            words = list(numbers)
+            seen = hashlib.blake2b("\0".join(words).encode(), digest_size=8).hexdigest()
+            yield f"{TaskContext.get().partitionId()}.{at}.{start}.{seen}", pa.Table.from_batches([batch.slice(start, end - start)]), words, coded
 
 
 def encode(
@@ -168,58 +177,68 @@ def encode(
     Null and empty texts have no tokens and decode to an empty text; repeated
     rows all stay; a very long text is a block of its own.  Columns already
     named ``ids`` or ``decoded`` are replaced.  The rows are shuffled once, without
-    their texts unless ``keep_text`` asks for them back.  ``df`` is read twice and must
-    give the same rows in the same order, as a table does; if it doesn't, the
+    their texts unless ``keep_text`` asks for them back.  ``df`` is read twice and
+    must give the same rows in the same order, as a table does; if it doesn't, the
     job fails instead of mixing up words.
     """
-    spark = df.sparkSession
     rest = [f for f in df.schema.fields if f.name not in (ids, decoded) and (keep_text or f.name != text)]
     names = [f.name for f in rest]
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    def block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, _, numbers, _ in _blocks(batches, text, WordSplitter(shared.value.special), block_chars):
-            columns = [pa.repeat(name, len(numbers)), pa.array(numbers.values(), pa.int32()), pa.array(numbers, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "number", "word"])
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def dealt_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, _, words, _ in _blocks(batches, text, WordSplitter(shared.value.special), block_chars):
+            bucket = np.fromiter((zlib.crc32(w.encode()) % BUCKETS for w in words), np.int32, len(words))
+            order = np.argsort(bucket, kind="stable")
+            found, starts = np.unique(bucket[order], return_index=True)
+            parts = np.split(order, starts[1:]) if len(found) else []
+            columns = [found, [name] * len(found), [pack(p) for p in parts], [[words[i] for i in p] for p in parts]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.string(), pa.binary(), pa.list_(pa.string())))],
+                ["bucket", "block", "numbers", "words"],
+            )
+
+    def encoded_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, known = None, {}
+        for batch in batches:
+            sizes, flat = [], []
+            for at, words in zip(batch.column("bucket").to_pylist(), batch.column("words").to_pylist()):
+                if at != bucket:
+                    bucket, known = at, {}
+                for word in words:
+                    if word not in known:
+                        known[word] = merge_word(word, shared.value)
+                lists = [known[word] for word in words]
+                sizes.append(pack(np.array([len(x) for x in lists])))
+                flat.append(pack(np.array([i for x in lists for i in x])))
+            columns = [batch.column("block"), batch.column("numbers"), pa.array(sizes, pa.binary()), pa.array(flat, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "numbers", "sizes", "ids"])
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, rows, _, coded in _blocks(batches, text, WordSplitter(shared.value.special), block_chars):
             yield from rows.select(names).append_column(BLOCK, pa.repeat(name, len(rows))).append_column(NUMBERS, pa.array(coded, pa.binary())).to_batches()
 
-    @F.pandas_udf("array<int>")
-    def encoded(words: pd.Series) -> pd.Series:
-        return words.map(lambda word: merge_word(word, shared.value))
-
-    path = scratch_folder(spark, "words")
-    df.mapInArrow(block_words, "block string, number int, word string").write.parquet(path)
-    words = spark.read.parquet(path)
-    pieces = spark.createDataFrame([*((i, p) for p, i in vocabulary.ids.items()), *((i, p) for p, i in vocabulary.special.items())], "id int, piece string")
-    table = _decoded_words(words.select("word").distinct().withColumn("ids", encoded("word")), pieces)
-    found = words.hint("merge").join(table, "word").select("block", "number", "ids", "decoded")
-
-    coded_schema = StructType([*rest]).add(BLOCK, "string").add(NUMBERS, "binary")
-    result = StructType([*rest]).add(ids, ArrayType(IntegerType())).add(decoded, "string")
-
     def put_back(documents: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known["number"].to_numpy())
-        lists = known["ids"].combine_chunks()
-        lengths = lists.value_lengths().to_numpy(zero_copy_only=False)[order]
-        starts = np.asarray(lists.offsets)[:-1][order]
-        flat = np.asarray(lists.values)
-        texts = np.array(known["decoded"].to_pylist(), object)[order]
+        pieces = shared.value.pieces()
+        numbers, sizes, flat = (unpack(*known[c].to_pylist()) for c in ("numbers", "sizes", "ids"))
+        order = np.argsort(numbers)
+        starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
         out_ids, out_texts = [], []
         for coded in documents[NUMBERS].to_pylist():
-            at = np.frombuffer(zlib.decompress(coded), "<i4")
+            at = unpack(coded)
             if len(at) and len(order) <= at.max():
                 raise RuntimeError("the rows to encode changed between two reads")
-            size = lengths[at]
+            size = sizes[at]
             ends = np.cumsum(size)
-            out_ids.append(flat[np.repeat(starts[at] - (ends - size), size) + np.arange(ends[-1] if len(at) else 0)])
-            out_texts.append(" ".join(texts[at].tolist()))
-        columns = [documents[n] for n in names]
-        return pa.table([*columns, pa.array(out_ids, pa.list_(pa.int32())), pa.array(out_texts, pa.string())], names=[*names, ids, decoded])
-
-    documents = df.mapInArrow(numbered, coded_schema)
+            found = flat[np.repeat(starts[at] - (ends - size), size) + np.arange(ends[-1] if len(at) else 0)]
+            out_ids.append(found.astype(np.int32))
+            out_texts.append(" ".join(pieces[found].tolist()))
+        columns = [*(documents[n] for n in names), pa.array(out_ids, pa.list_(pa.int32())), pa.array(out_texts, pa.string())]
+        return pa.table(columns, names=[*names, ids, decoded])
+
+    dealt = df.mapInArrow(dealt_words, "bucket int, block string, numbers binary, words array<string>")
+    found = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encoded_words, "block string, numbers binary, sizes binary, ids binary")
+    documents = df.mapInArrow(numbered, StructType([*rest]).add(BLOCK, "string").add(NUMBERS, "binary"))
+    result = StructType([*rest]).add(ids, ArrayType(IntegerType())).add(decoded, "string")
     return documents.groupBy(BLOCK).cogroup(found.groupBy("block")).applyInArrow(put_back, result)
 
 
