@@ -12,6 +12,7 @@ functions also clean a stream.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -61,20 +62,28 @@ def clean_geolocation(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_customers(df: DataFrame) -> DataFrame:
-    """Keep the first record per (customer_id, customer_unique_id), then normalize zip and state.
+def first_customers(df: DataFrame) -> DataFrame:
+    """The first record per (customer_id, customer_unique_id), scrubbed, with its file position."""
+    return df.transform(scrub_strings).transform(keep_first(["customer_id", "customer_unique_id"], "src_line"))
 
-    The first record wins even if its zip is later rejected.
-    """
+
+def finish_customers(first: DataFrame) -> DataFrame:
+    """Normalize zip and state of first records; one whose zip is rejected leaves no other in its place."""
     return (
-        df.transform(scrub_strings)
-        .transform(keep_first(["customer_id", "customer_unique_id"], "src_line"))
-        .transform(normalize_zip("customer_zip_code_prefix"))
+        first.transform(normalize_zip("customer_zip_code_prefix"))
         .transform(normalize_states("customer_state"))
         .drop("src_line")
     )
 
 
+def clean_customers(df: DataFrame) -> DataFrame:
+    """Keep the first record per (customer_id, customer_unique_id), then normalize zip and state.
+
+    The first record wins even if its zip is later rejected.
+    """
+    return finish_customers(first_customers(df))
+
+
 def clean_order_row(df: DataFrame, times: tuple[str, ...] = ORDER_TIMES) -> DataFrame:
     """Parse the order times and keep complete rows whose times never decrease.
 
@@ -107,9 +116,14 @@ def valid_review_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def first_reviews(df: DataFrame) -> DataFrame:
+    """The first valid row per review id, with its file position."""
+    return valid_review_rows(df).transform(keep_first(["review_id"], "src_line"))
+
+
 def clean_reviews(df: DataFrame) -> DataFrame:
     """Valid reviews, first row per review id in file order, comments dropped."""
-    return valid_review_rows(df).transform(keep_first(["review_id"], "src_line")).drop("src_line")
+    return first_reviews(df).drop("src_line")
 
 
 def clean_payments(df: DataFrame) -> DataFrame:
@@ -136,16 +150,20 @@ def clean_sellers(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_product_categories(df: DataFrame) -> DataFrame:
-    """Strip both names and keep the first row per English name."""
+def first_product_categories(df: DataFrame) -> DataFrame:
+    """The first row per English name, both names stripped, with its file position."""
     return (
         df.transform(scrub_strings)
         .transform(strip_whitespace("product_category_name", "product_category_name_english"))
         .transform(keep_first(["product_category_name_english"], "src_line"))
-        .drop("src_line")
     )
 
 
+def clean_product_categories(df: DataFrame) -> DataFrame:
+    """Strip both names and keep the first row per English name."""
+    return first_product_categories(df).drop("src_line")
+
+
 def clean_items(df: DataFrame) -> DataFrame:
     """Lines with positive price and non-negative freight; bad shipping dates become null."""
     return (
@@ -168,3 +186,28 @@ CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "sellers": clean_sellers,
     "items": clean_items,
 }
+
+
+@dataclass(frozen=True)
+class FirstRecords:
+    """Cleaning of a table that keeps the first record per key, in two steps.
+
+    ``pick`` gives the first records with their file position.  Those of several
+    deliveries are put together by keeping the first per key once more; only
+    then does ``finish`` reject records and drop the position.
+    """
+
+    keys: tuple[str, ...]
+    pick: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame]
+
+
+def _without_position(df: DataFrame) -> DataFrame:
+    return df.drop("src_line")
+
+
+FIRST_RECORDS: dict[str, FirstRecords] = {
+    "customers": FirstRecords(("customer_id", "customer_unique_id"), first_customers, finish_customers),
+    "reviews": FirstRecords(("review_id",), first_reviews, _without_position),
+    "product_categories": FirstRecords(("product_category_name_english",), first_product_categories, _without_position),
+}

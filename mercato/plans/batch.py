@@ -27,7 +27,7 @@ def _ordered(tables: Mapping[str, DataFrame]) -> list[str]:
     return [t for t in TABLES if t in tables]
 
 
-def _each(names: Iterable[str], work: Callable[[str], None]) -> None:
+def each_table(names: Iterable[str], work: Callable[[str], None]) -> None:
     """Run independent per-table Spark jobs concurrently; the scheduler shares the cluster."""
     names = list(names)
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
@@ -47,7 +47,7 @@ def clean_all_tables(
     out = output.rstrip("/")
     raw = read_raw_tables(spark, folder, fmt)
     names = _ordered(raw)
-    _each(names, lambda name: write_parquet(CLEANERS[name](raw[name]), f"{out}/cleaned/{name}"))
+    each_table(names, lambda name: write_parquet(CLEANERS[name](raw[name]), f"{out}/cleaned/{name}"))
     cleaned = {name: spark.read.parquet(f"{out}/cleaned/{name}") for name in names}
     final = reconcile(cleaned)
 
@@ -56,7 +56,7 @@ def clean_all_tables(
         if csv:
             write_csv(spark.read.parquet(f"{out}/final/{name}"), f"{out}/final_csv/{name}")
 
-    _each(names, write_final)
+    each_table(names, write_final)
     # Written last: tables of earlier runs that this one lacks don't count.
     write_parquet(spark.createDataFrame([(name,) for name in names], "table_name string"), f"{out}/tables")
     counts = stage_counts(
@@ -90,7 +90,7 @@ def cascading_reconcile(
     out = output.rstrip("/")
     consistent, _ = cascade(spark, cleaned)
     names = _ordered(consistent)
-    _each(names, lambda name: write_parquet(consistent[name], f"{out}/{name}"))
+    each_table(names, lambda name: write_parquet(consistent[name], f"{out}/{name}"))
     counts = stage_counts({name: {"kept": spark.read.parquet(f"{out}/{name}")} for name in names})
     return counts.select("table_name", F.col("kept_rows").alias("rows"))
 
