@@ -9,18 +9,24 @@ are the entry points a scheduler or notebook calls; the work itself lives in
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.operators.cleaners import ORDER_TIMES
 from mercato.operators.rules import parse_timestamps, scrub_strings
 from mercato.operators.profile import profile_tables
+from mercato.operators.quarantine import rejected_rows
 from mercato.operators.reconcile import reconcile_audit as audit
 from mercato.plans import analytics as A
-from mercato.plans import approx, batch, model
+from mercato.plans import approx, batch, model, sales
+from mercato.plans.questions import answer_questions
 from mercato.plans.tables import Marketplace
 from mercato.schema import TABLES
 from mercato.session import scratch_folder
+from mercato.sources.raw import csv_files, read_csv
+from mercato.sources.sinks import write_parquet
 from mercato.streaming import jobs as streams
 
 
@@ -312,9 +318,77 @@ def customer_rfm(spark: SparkSession, folder: str, as_of: dt.date | str | None =
     return A.customer_rfm(f["orders"], f["items"], as_of)
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products found in the same orders, with their lift."""
+    return sales.products_bought_together(_final(spark, folder, "items"))
+
+
+def freight_by_distance(spark: SparkSession, folder: str, band_km: int = 100) -> DataFrame:
+    """Mean freight and delivery time per band of distance between seller and buyer."""
+    m = _m(spark, folder)
+    return sales.freight_by_distance(
+        m.final["items"], parsed_orders(spark, folder), m.cleaned["customers"], m.cleaned["sellers"], m.cleaned["geolocation"], band_km
+    )
+
+
+def seller_state_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery delay per seller state and customer state, late orders included."""
+    c = _m(spark, folder).cleaned
+    return sales.seller_state_delays(parsed_orders(spark, folder), c["items"], c["sellers"], c["customers"])
+
+
 # --- whole-export jobs -------------------------------------------------------
 
 
+def saved_final_tables(spark: SparkSession, folder: str, output: str | None = None, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Clean and reconcile all tables once, save them, and return the saved final tables."""
+    output = output or scratch_folder(spark, "marketplace")
+    batch.clean_all_tables(spark, folder, output, fmt, csv=False)
+    return batch.read_final_tables(spark, output)
+
+
+def sales_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the wide sales table to ``output``, replacing an earlier one, and return it."""
+    output = output or scratch_folder(spark, "sales")
+    write_parquet(sales.sales_table(saved_final_tables(spark, folder)), output)
+    return spark.read.parquet(output)
+
+
+def answer_all_questions(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """Save the final tables once, answer every question from them; row count and sum of numbers per answer."""
+    output = output or scratch_folder(spark, "questions")
+    saved_final_tables(spark, folder, output)
+    return answer_questions(spark, output, as_of)
+
+
+def quarantine_rejected_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write every raw row that cleaning drops to ``output/<table>`` with its reason; count them per table and reason."""
+    output = output or scratch_folder(spark, "rejected")
+    raw = _m(spark, folder).raw
+    names = list(raw)
+    batch.each_table(names, lambda name: write_parquet(rejected_rows(name, raw[name]), f"{output}/{name}"))
+    reasons = [spark.read.parquet(f"{output}/{name}").select(F.lit(name).alias("table_name"), "reason") for name in names]
+    return reduce(DataFrame.unionByName, reasons).groupBy("table_name", "reason").agg(F.count("*").alias("rejected_rows"))
+
+
+def first_records(spark: SparkSession, folder: str, fmt: str = "csv", output: str | None = None) -> DataFrame:
+    """Clean all exports of a folder; the records that stayed in the tables that keep the first per key."""
+    final = saved_final_tables(spark, folder, output, fmt)
+    kept = {
+        "customers": ("customer_id", "customer_unique_id", "customer_zip_code_prefix"),
+        "reviews": ("review_id", None, "order_id"),
+        "product_categories": ("product_category_name_english", None, "product_category_name"),
+    }
+    parts = [
+        final[name].select(F.lit(name).alias("table_name"), *[F.col(c).alias(a) if c else F.lit(None).cast("string").alias(a) for c, a in zip(columns, ("record_id", "person_id", "kept_value"))])
+        for name, columns in kept.items()
+        if name in final
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def clean_all_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Main job: clean and reconcile all tables, write them, return row counts per stage.
 
@@ -366,9 +440,14 @@ def profile_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_cleaned_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The same profile over the final tables, under their published names."""
-    final = _m(spark, folder).final
-    return profile_tables({name: final[name] for name in TABLES if name in final})
+    """The same profile over the final tables, saved once, under their published names."""
+    return profile_tables(saved_final_tables(spark, folder))
+
+
+def profile_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The same profile of every CSV file in a folder, whatever its name and columns."""
+    profiles = profile_tables({name: read_csv(spark, path) for name, path in csv_files(spark, folder).items()}, exclude=())
+    return profiles.withColumnRenamed("table_name", "file_name")
 
 
 # --- approximate summaries ---------------------------------------------------

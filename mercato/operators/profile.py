@@ -1,19 +1,20 @@
 """Data-quality profile of any table: nulls, repeated rows, unwanted characters.
 
-For one table the profile is three aggregations: a single pass counting nulls
-in every column and unwanted rows in every string column, a whole-row group-by
-for repeated rows (partially aggregated, so copies collapse in each map task),
-and an exploded pass over the unwanted characters, which are few per value
-and few overall.  Nothing is collected to the driver.
+For one table the profile is three aggregations, each a scan: one counting nulls
+in every column and unwanted rows in every string column, one grouping rows by a
+digest of 32 bytes to count repeated ones (copies collapse in each map task),
+and one over the unwanted characters, which are few per value and few overall.
+Nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from mercato.functions.columns import has_unwanted, unwanted_chars
 
@@ -23,19 +24,20 @@ PROFILE_COLUMNS = ("table_name", "column_name", "metric", "value", "unwanted_cha
 POSITION_COLUMNS = ("src_line",)
 
 
-def _rows(table_name: str, entries: list, source: DataFrame) -> DataFrame:
-    """Turn one wide aggregate row into (column_name, metric, value) rows."""
-    structs = [
-        F.struct(F.lit(col).alias("column_name"), F.lit(metric).alias("metric"), value.alias("value"))
-        for col, metric, value in entries
-    ]
-    return source.select(F.inline(F.array(*structs))).select(
-        F.lit(table_name).alias("table_name"), "column_name", "metric", F.col("value").cast("bigint").alias("value")
-    )
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of all values of a row; equal rows have equal digests, and nulls compare equal."""
+    parts = []
+    for field in df.schema.fields:
+        value = F.col(field.name)
+        if isinstance(field.dataType, (DoubleType, FloatType)):
+            value = F.when(value == 0, F.lit(0.0)).otherwise(value)  # -0.0 equals 0.0
+        text = value.cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
 def profile_table(df: DataFrame, table_name: str, exclude: Iterable[str] = POSITION_COLUMNS) -> DataFrame:
-    """Profile one table.
+    """Profile one table, whatever its columns are named.
 
     Rows: (column, 'nulls') for every column, zeros included;
     ('*', 'duplicate_rows') = rows minus distinct rows, nulls comparing equal;
@@ -43,56 +45,42 @@ def profile_table(df: DataFrame, table_name: str, exclude: Iterable[str] = POSIT
     holding an unwanted character, with those characters sorted by code point
     and concatenated in ``unwanted_chars``.
     """
-    cols = [c for c in df.columns if c not in set(exclude)]
-    data = df.select(*cols)
-    strings = [f.name for f in data.schema.fields if isinstance(f.dataType, StringType)]
-
-    wide = data.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)],
-        *[F.count_if(has_unwanted(c)).alias(f"_u{i}") for i, c in enumerate(strings)],
-    )
-    nulls = _rows(table_name, [(c, "nulls", F.col(f"_n{i}")) for i, c in enumerate(cols)], wide)
-    unwanted_counts = _rows(
-        table_name, [(c, "unwanted_rows", F.col(f"_u{i}")) for i, c in enumerate(strings)], wide
-    ).where(F.col("value") > 0)
-
-    duplicates = (
-        data.groupBy(*cols)
-        .count()
-        .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("value"))
-        .select(
-            F.lit(table_name).alias("table_name"),
-            F.lit("*").alias("column_name"),
-            F.lit("duplicate_rows").alias("metric"),
-            F.col("value").cast("bigint").alias("value"),
-        )
-    )
-    result = nulls.withColumn("unwanted_chars", F.lit(None).cast("string")).unionByName(
-        duplicates.withColumn("unwanted_chars", F.lit(None).cast("string"))
+    names = [(f"c{i}", c) for i, c in enumerate(df.columns) if c not in set(exclude)]
+    data = df.toDF(*[f"c{i}" for i in range(len(df.columns))]).select(*[c for c, _ in names])
+    strings = [(c, name) for c, name in names if isinstance(data.schema[c].dataType, StringType)]
+
+    def entry(name: str, metric: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("column_name"), F.lit(metric).alias("metric"), value.cast("bigint").alias("value"))
+
+    counts = data.agg(
+        F.array(
+            *[entry(name, "nulls", F.count_if(F.col(c).isNull())) for c, name in names],
+            *[entry(name, "unwanted_rows", F.count_if(has_unwanted(c))) for c, name in strings],
+        ).alias("entries")
     )
-
+    counts = counts.select(F.inline("entries")).where("metric = 'nulls' or value > 0")
+    copies = data.select(row_digest(data).alias("row")).groupBy("row").count()
+    repeats = copies.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("value"))
+    result = counts.unionByName(repeats.select(F.lit("*").alias("column_name"), F.lit("duplicate_rows").alias("metric"), "value"))
     if strings:
-        stacked = data.select(
-            F.inline(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in strings])
-            )
-        ).where(has_unwanted("v"))
+        values = F.array(*[F.struct(F.lit(name).alias("column_name"), unwanted_chars(c).alias("chars")) for c, name in strings])
         chars = (
-            stacked.select("column_name", F.explode(unwanted_chars("v")).alias("ch"))
+            data.select(F.inline(values))
+            .select("column_name", F.explode("chars").alias("ch"))
             .distinct()
             .groupBy("column_name")
             .agg(F.array_join(F.array_sort(F.collect_list("ch")), "").alias("unwanted_chars"))
+            .withColumn("metric", F.lit("unwanted_rows"))
         )
-        result = result.unionByName(unwanted_counts.join(chars, "column_name", "left"))
-    return result.select(*PROFILE_COLUMNS)
+        result = result.join(chars, ["column_name", "metric"], "left")
+    else:
+        result = result.withColumn("unwanted_chars", F.lit(None).cast("string"))
+    return result.withColumn("table_name", F.lit(table_name)).select(*PROFILE_COLUMNS)
 
 
-def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+def profile_tables(tables: Mapping[str, DataFrame], exclude: Iterable[str] = POSITION_COLUMNS) -> DataFrame:
     """Profile every table of a mapping and stack the reports."""
-    parts = [profile_table(df, name) for name, df in tables.items()]
+    parts = [profile_table(df, name, exclude) for name, df in tables.items()]
     if not parts:
         raise ValueError("no table to profile")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)

@@ -9,6 +9,8 @@ file is absent is skipped, so a caller can work on a partial export.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType
@@ -55,11 +57,20 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read a headed CSV file as text columns, mapping the null tokens to null.
+POSITION = "src_line"
+
+
+def read_csv(spark: SparkSession, path: str, multiline: bool = True, position: str | None = None) -> DataFrame:
+    """Read headed CSV files as text columns, mapping the null tokens to null.
 
     Doubled quotes escape a quote and quoted fields may hold commas and line
     breaks; a byte-order mark before the header is dropped by the reader.
+
+    ``position`` adds a column that sorts records as the files hold them: by
+    file name, then by their place in the file.  It holds however Spark deals
+    the files over tasks, and needs no line numbers in them.  A file with line
+    breaks in its fields is read by one task, so large exports should come in
+    several files.
     """
     df = (
         spark.read.option("header", True)
@@ -69,9 +80,25 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    return df.select(
-        *[F.when(~F.col(c).isin(*CSV_NULL_TOKENS), F.col(c)).alias(c) for c in df.columns]
-    )
+    names = [f"`{c.replace('`', '``')}`" for c in df.columns]
+    columns = [F.when(~F.col(n).isin(*CSV_NULL_TOKENS), F.col(n)).alias(c) for n, c in zip(names, df.columns)]
+    if position:
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("record"))
+        columns.append(place.alias(position))
+    return df.select(columns)
+
+
+def _path_parts(path: str) -> list[str]:
+    return re.sub("^[a-z0-9]+:/*", "", path).strip("/").split("/")
+
+
+def csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Name and path of every file in ``folder`` whose name ends in .csv; subfolders are left aside."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True).load(folder)
+    paths = [row.path for row in listed.select("path").collect()]  # names only, no contents
+    depth = len(_path_parts(folder)) + 1
+    inside = [p for p in paths if len(_path_parts(p)) == depth]
+    return {p.rsplit("/", 1)[1]: p for p in sorted(inside)}
 
 
 def read_raw_table(
@@ -87,14 +114,20 @@ def read_raw_table(
         if fmt == "parquet":
             df = spark.read.parquet(path)
         elif fmt == "csv":
-            df = read_csv(spark, path, multiline=multiline)
+            df = read_csv(spark, path, multiline=multiline, position="__position")
         else:
             raise ValueError(f"unsupported format {fmt!r}")
     except AnalysisException as err:
         if _is_missing_path(err):
             return None
         raise
-    return conform(df, RAW_SCHEMAS[raw_name])
+    schema = RAW_SCHEMAS[raw_name]
+    if fmt == "csv":
+        # Exports without line numbers get the order of their records instead.
+        ordered = POSITION in schema.fieldNames() and POSITION not in df.columns
+        df = conform(df, schema)
+        return (df.withColumn(POSITION, F.col("__position")) if ordered else df).drop("__position")
+    return conform(df, schema)
 
 
 def read_raw_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> dict[str, DataFrame]:
