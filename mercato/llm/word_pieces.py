@@ -27,6 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 # The published split pattern of the vocabulary, for texts in lower case; \s is spelled out as White_Space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 # A block of documents ends when it has this many characters.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 16_000_000
 # Distinct words are dealt over so many buckets by a hash; one bucket's words must fit in a task.
 BUCKETS = 1024
 BLOCK, NUMBERS = "__block", "__numbers"
@@ -150,13 +151,13 @@ def unpack(*packed: bytes) -> np.ndarray:
 def _blocks(batches: Iterator[pa.RecordBatch], text: str, split: WordSplitter, size: int) -> Iterator[tuple[str, pa.Table, list[str], list[bytes]]]:
     """Cuts the rows of a task into blocks: name, rows, distinct words, and per row the numbers of its words."""
     for at, batch in enumerate(batches):
-        texts = batch.column(text).to_pylist()
-        chars = np.cumsum([len(t or "") for t in texts])
+        texts = batch.column(text)
+        chars = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         cuts = [0, *(np.flatnonzero(np.diff(chars // size)) + 1).tolist(), len(texts)]
         for start, end in zip(cuts, cuts[1:]):
             numbers, coded = _Numbers(), []
-            for value in texts[start:end]:
-                words = split(value)
+            for value in texts.slice(start, end - start):
+                words = split(value.as_py())
                 coded.append(pack(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))))
             words = list(numbers)
             seen = hashlib.blake2b("\0".join(words).encode(), digest_size=8).hexdigest()
@@ -223,8 +224,8 @@ def encode(
         order = np.argsort(numbers)
         starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
         out_ids, out_texts = [], []
-        for coded in documents[NUMBERS].to_pylist():
-            at = unpack(coded)
+        for coded in documents[NUMBERS]:
+            at = unpack(coded.as_py())
             if len(at) and len(order) <= at.max():
                 raise RuntimeError("the rows to encode changed between two reads")
             size = sizes[at]
