@@ -15,10 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 # The published split pattern of the rank files; \s is spelled out as the Unicode property White_Space.
 SPLIT_PATTERN = (
@@ -30,6 +32,8 @@ NO_PAIR = 1 << 60
 # them has: about 80 MB in all.  Only speed depends on these bounds.
 REMEMBERED = 500_000
 REMEMBERED_CHARS = 40
+# Rows that go back to Spark together: ids take more memory than texts.
+ROWS_AT_ONCE = 500
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -120,7 +124,12 @@ def _token_bytes(ranks: dict[bytes, int]) -> dict[int, bytes]:
 
 
 def encode(
-    df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids", decoded: str | None = None
+    df: DataFrame,
+    ranks: dict[bytes, int],
+    text: str = "text",
+    ids: str = "token_ids",
+    decoded: str | None = None,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add column ``ids`` (array of int): the tokens of the whole text.
 
@@ -129,24 +138,30 @@ def encode(
     and empty texts have no tokens and decode to no bytes; repeated rows are
     encoded alike and all stay; a very long text is encoded whole, in time that
     grows little faster than its length.  Columns already named ``ids`` or
-    ``decoded`` are replaced.  The rank table, whose size the vocabulary fixes,
-    is broadcast.
+    ``decoded`` are replaced, and ``keep_text=False`` leaves out the text.  The
+    rank table, whose size the vocabulary fixes, is broadcast.
     """
     shared, table = df.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
+    rest = [f for f in df.schema.fields if f.name not in (ids, decoded) and (keep_text or f.name != text)]
+    names = [f.name for f in rest]
+    schema = StructType([*rest]).add(ids, ArrayType(IntegerType()))
+    if decoded:
+        schema = schema.add(decoded, "binary")
 
-    @F.pandas_udf("struct<ids: array<int>, decoded: binary>" if decoded else "struct<ids: array<int>>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces_of = regex.compile(SPLIT_PATTERN).findall
         known = _encoder(table, shared)
         token = _token_bytes(shared.value).__getitem__ if decoded else None
         for batch in batches:
-            out = {"ids": [np.frombuffer(b"".join(map(known.__getitem__, pieces_of(v) if v else ())), "<i4") for v in batch]}
-            if decoded:
-                out["decoded"] = [b"".join(map(token, row.tolist())) for row in out["ids"]]
-            yield pd.DataFrame({name: pd.Series(rows, dtype=object) for name, rows in out.items()})
-
-    both = df.withColumn("__encoded", encoded(F.col(text)))
-    return both.withColumns({ids: F.col("__encoded.ids")} | ({decoded: F.col("__encoded.decoded")} if decoded else {})).drop("__encoded")
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                found = [np.frombuffer(b"".join(map(known.__getitem__, pieces_of(v.as_py() or ""))), "<i4") for v in rows.column(text)]
+                columns = [*(rows.column(n) for n in names), pa.array(found, pa.list_(pa.int32()))]
+                if decoded:
+                    columns.append(pa.array([b"".join(map(token, row.tolist())) for row in found], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, schema.fieldNames())
+
+    return df.mapInArrow(encoded, schema)
 
 
 def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", out: str = "decoded") -> DataFrame:

@@ -21,7 +21,7 @@ def default_ranks(spark: SparkSession) -> dict[bytes, int]:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: number of tokens, and digests of its token ids and of the text decoded from them."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return byte_pairs.encode(documents, default_ranks(spark), decoded="decoded").select(
+    return byte_pairs.encode(documents, default_ranks(spark), decoded="decoded", keep_text=False).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         byte_pairs.ids_digest(F.col("token_ids")).alias("ids_sha256"),

@@ -237,5 +237,6 @@ def test_tokens_equal_the_tiktoken_library_and_decode_to_the_text(spark, ranks):
     for i, text in enumerate(texts):
         assert out[i] == (expected.encode_ordinary(text), text.encode())
     assert out[len(texts)] == ([], b"")
-    assert rows_of(byte_pairs.encode(df, ranks, decoded="text"), "doc_id", "token_ids", "text") == out
-    assert byte_pairs.encode(df.limit(0), ranks, decoded="text").count() == 0
+    both = byte_pairs.encode(df, ranks, decoded="bytes", keep_text=False)
+    assert both.columns == ["doc_id", "token_ids", "bytes"] and rows_of(both, "*") == out
+    assert byte_pairs.encode(df.limit(0), ranks, decoded="bytes").count() == 0
