@@ -40,7 +40,7 @@ def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with their number."""
-    encoded = byte_pairs.encode(docs, jobs.default_ranks(spark))
+    encoded = byte_pairs.encode(docs, jobs.default_ranks(spark), keep_text=False)
     return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
 
 
