@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +31,17 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _token_digests(ids: np.ndarray, decoded: str) -> tuple[int, str, str]:
+    """Number of tokens, digest of their ids as little-endian unsigned 32-bit integers, and digest of the decoded text."""
+    return len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
+
+
 def document_word_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: number of word-based tokens, and digests of their ids and of the text decoded from them."""
     vocabulary = word_pieces.read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return word_pieces.encode(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary, keep_text=False).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        word_pieces.ids_digest(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    columns = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return word_pieces.encode(documents, vocabulary, keep_text=False, make=_token_digests, made=columns)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

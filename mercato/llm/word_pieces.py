@@ -21,17 +21,16 @@ import heapq
 import json
 import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 # The published split pattern of the vocabulary, for texts in lower case; \s is spelled out as White_Space.
@@ -172,6 +171,8 @@ def encode(
     decoded: str = "decoded",
     keep_text: bool = True,
     block_chars: int = BLOCK_CHARS,
+    make: Callable[[np.ndarray, str], tuple] | None = None,
+    made: str = "",
 ) -> DataFrame:
     """Add columns ``ids`` (array of int), the tokens of the whole text, and ``decoded``, the text that these ids give.
 
@@ -181,9 +182,14 @@ def encode(
     their texts unless ``keep_text`` asks for them back.  ``df`` is read twice and
     must give the same rows in the same order, as a table does; if it doesn't, the
     job fails instead of mixing up words.
+
+    A caller that needs only something small of each text gives ``make``, a
+    function of a text's ids and decoded text, and ``made``, the columns that it
+    returns (as in "n_tokens long"): these columns then come instead of the two.
     """
     rest = [f for f in df.schema.fields if f.name not in (ids, decoded) and (keep_text or f.name != text)]
     names = [f.name for f in rest]
+    new = StructType.fromDDL(made) if make else StructType().add(ids, ArrayType(IntegerType())).add(decoded, "string")
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     def dealt_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,31 +229,20 @@ def encode(
         numbers, sizes, flat = (unpack(*known[c].to_pylist()) for c in ("numbers", "sizes", "ids"))
         order = np.argsort(numbers)
         starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
-        out_ids, out_texts = [], []
+        out = []
         for coded in documents[NUMBERS]:
             at = unpack(coded.as_py())
             if len(at) and len(order) <= at.max():
                 raise RuntimeError("the rows to encode changed between two reads")
             size = sizes[at]
             ends = np.cumsum(size)
-            found = flat[np.repeat(starts[at] - (ends - size), size) + np.arange(ends[-1] if len(at) else 0)]
-            out_ids.append(found.astype(np.int32))
-            out_texts.append(" ".join(pieces[found].tolist()))
-        columns = [*(documents[n] for n in names), pa.array(out_ids, pa.list_(pa.int32())), pa.array(out_texts, pa.string())]
-        return pa.table(columns, names=[*names, ids, decoded])
+            found = flat[np.repeat(starts[at] - (ends - size), size) + np.arange(ends[-1] if len(at) else 0)].astype(np.int32)
+            text_of = " ".join(pieces[found].tolist())
+            out.append(make(found, text_of) if make else (found, text_of))
+        columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * len(new), to_arrow_schema(new).types)]
+        return pa.table([*(documents[n] for n in names), *columns], names=[*names, *new.fieldNames()])
 
     dealt = df.mapInArrow(dealt_words, "bucket int, block string, numbers binary, words array<string>")
     found = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encoded_words, "block string, numbers binary, sizes binary, ids binary")
     documents = df.mapInArrow(numbered, StructType([*rest]).add(BLOCK, "string").add(NUMBERS, "binary"))
-    result = StructType([*rest]).add(ids, ArrayType(IntegerType())).add(decoded, "string")
-    return documents.groupBy(BLOCK).cogroup(found.groupBy("block")).applyInArrow(put_back, result)
-
-
-def ids_digest(ids: Column) -> Column:
-    """SHA-256 of the ids as little-endian unsigned 32-bit integers, as lower-case hex."""
-
-    @F.pandas_udf("string")
-    def digest(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda row: hashlib.sha256(np.asarray(row, "<u4").tobytes()).hexdigest())
-
-    return digest(ids)
+    return documents.groupBy(BLOCK).cogroup(found.groupBy("block")).applyInArrow(put_back, StructType([*rest, *new.fields]))

@@ -36,6 +36,8 @@ def test_tokens_and_text_equal_the_tokenizers_library(spark, vocabulary, path):
         assert (out[i].token_ids, out[i].decoded, out[i].text) == (ids, library.decode(ids, skip_special_tokens=False), text)
     assert (out[len(texts)].token_ids, out[len(texts)].decoded) == ([], "")
     assert word_pieces.encode(df.limit(0), vocabulary).count() == 0
+    short = word_pieces.encode(df, vocabulary, keep_text=False, make=lambda ids, text: (len(ids), text[:3]), made="n long, start string")
+    assert {r.doc_id: (r.n, r.start) for r in short.collect()} == {i: (len(r.token_ids), r.decoded[:3]) for i, r in out.items()}
 
 
 def test_letters_are_split_as_the_library_does(vocabulary, path):
