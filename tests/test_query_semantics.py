@@ -122,6 +122,15 @@ def test_size_freight_averages_over_sold_lines(tiny):
     assert [(r.product_id, r.avg_weight, r.avg_freight_value) for r in got] == [("p1", 500.0, 1.0)]
 
 
+def test_states_count_orders_lines_and_delays(tiny):
+    customers, orders, items = tiny["customers"], tiny["orders"], tiny["items"]
+    # Both orders are of one customer in SP; three lines cost 10, 10 and 5; one order came 11 days early, one not at all.
+    assert [tuple(r) for r in A.state_orders(customers, orders).collect()] == [("SP", 2, 1)]
+    assert [tuple(r) for r in A.state_order_value(customers, orders, items).collect()] == [("SP", 25 / 3)]
+    assert [tuple(r) for r in A.state_delays(orders, customers).collect()] == [("SP", -11.0)]
+    assert [tuple(r) for r in A.delay_by_review_score(tiny["reviews"], orders).collect()] == [(4, -11.0)]
+
+
 def test_retention_counts_people_not_customer_ids(spark):
     customers = spark.createDataFrame(
         [("c1", "u1", "SP"), ("c2", "u1", "SP"), ("c3", "u2", "SP"), ("c4", "u3", "RJ")],

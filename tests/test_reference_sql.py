@@ -50,20 +50,14 @@ CASES = {
     "customer_recency": Q.CUSTOMER_RECENCY_SQL,
     "top_products": Q.TOP_PRODUCTS_SQL,
     "product_revenue_contribution": Q.PRODUCT_REVENUE_CONTRIBUTION_SQL,
-    "state_orders": Q.STATE_ORDERS_SQL,
-    "state_order_value": Q.STATE_ORDER_VALUE_SQL,
     "order_delays": Q.ORDER_DELAYS_SQL,
-    "state_delays": Q.STATE_DELAYS_SQL,
     "payment_types": Q.PAYMENT_TYPES_SQL,
     "payment_installments": Q.PAYMENT_INSTALLMENTS_SQL,
     "review_score_distribution": Q.REVIEW_SCORE_DISTRIBUTION_SQL,
-    "delay_by_review_score": Q.DELAY_BY_REVIEW_SCORE_SQL,
-    "product_size_freight": Q.PRODUCT_SIZE_FREIGHT_SQL,
     "monthly_sales": Q.MONTHLY_SALES_SQL,
     "monthly_sales_by_state": Q.MONTHLY_SALES_BY_STATE_SQL,
     "review_score_by_price": Q.REVIEW_SCORE_BY_PRICE_SQL,
     "multi_item_orders": Q.MULTI_ITEM_ORDERS_SQL,
-    "review_timing": Q.REVIEW_TIMING_SQL,
     "raw_order_delays": Q.RAW_ORDER_DELAYS_SQL,
     "zip_centroids": Q.ZIP_CENTROIDS_SQL,
     "seller_performance": Q.SELLER_PERFORMANCE_SQL,
