@@ -1,34 +1,43 @@
 """The main text of web pages, found by deducing each site's template.
 
-Elements (by their path of tags and classes) that occur equally often on every
-page of a host form an equivalence class.  Classes that most pages of the host
-share are its template, nested as their paths are.  Of the template's elements
-that occur once a page, the one that holds the text which remains after menus,
-adverts and the like marks the slot of the main text.
+A page is read as tokens: its elements (by their path of tags and classes) and
+the runs of text between them.  Tokens of a host that occur equally often on
+each of its pages form an equivalence class.  A class is valid if enough pages
+share it, and text belongs to the template if the element that it stands in is
+in its class too: notices and adverts that the pages repeat.  What the template leaves
+open are its slots; the element that holds most of their text holds the main
+text.  Tags and class names such as ``nav`` or ``sidebar`` also mark text that
+varies from page to page and is still not main text.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.url_rules import host_of
 
-# Share of a host's pages that a class needs, and share of its text that the main element holds.
-MIN_PAGES, MIN_TEXT = 0.5, 0.9
-# Hosts with fewer pages take the template of all pages together.
-MIN_HOST_PAGES = 5
+# Pages that a valid class needs: this many, and this share of the host's.
+LEAST_PAGES, MIN_PAGES = 5, 0.5
+# Share of a host's text that the main element holds; an article or main element needs less.
+MIN_TEXT, MIN_NAMED_TEXT = 0.9, 0.5
 # Elements whose content is never main text.
 DROPPED = frozenset("script style noscript template head nav footer aside form button select textarea iframe object svg dialog".split())
-DROPPED_NAMES = re.compile(
-    r"\b(?:ads?|advert\w*|sponsor\w*|banner|cookies?|consent|notice|comments?|sidebar|menu|nav\w*|breadcrumbs?|share|social|related|promo\w*|newsletter|popup|modal|footer)\b"
+_NAMES = (
+    r"(?:ads?|advert\w*|sponsor\w*|banner|cookies?|consent|notice|comments?|sidebar|menu|nav\w*|breadcrumbs?|share|social|related|promo\w*"
+    r"|newsletter|popup|modal|footer)"
 )
+# One of the names in a class of an element, unless the class only says that a page has or lacks such a part.
+DROPPED_CLASS = re.compile(rf"(?:^|\s)(?!(?:no|not|has|with|without|hide|show)[-_])(?:[^\s_-]+[-_]+)*{_NAMES}(?:[-_]+[^\s_-]+)*(?=\s|$)")
+# Elements around a page's main text often carry such names for the whole page: only a name by itself counts.
+WRAPPERS, DROPPED_WRAPPER = frozenset(("article", "section")), re.compile(rf"(?:^|\s){_NAMES}(?=\s|$)")
+KEPT = frozenset(("html", "body", "main"))
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
@@ -36,8 +45,14 @@ BLOCKS = frozenset(
 )
 
 
+def _is_named_as_dropped(tag: str, names: str) -> bool:
+    if not names or tag in KEPT:
+        return False
+    return bool((DROPPED_WRAPPER if tag in WRAPPERS else DROPPED_CLASS).search(names))
+
+
 class _Page(HTMLParser):
-    """Element paths with their counts, and text blocks with the path they stand in."""
+    """Paths of block elements with their counts, and text blocks with the path of the element they stand in."""
 
     def __init__(self, html: str | None) -> None:
         super().__init__(convert_charrefs=True)
@@ -84,9 +99,9 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        dropped = tag in DROPPED or bool(names and DROPPED_NAMES.search(re.sub(r"[-_]", " ", names.lower())))
+        dropped = tag in DROPPED or _is_named_as_dropped(tag, names.lower())
         parent, inside = (self.open[-1][1], self.open[-1][2]) if self.open else ("", False)
-        path = f"{parent}/{tag}" + (f".{re.sub(r'[0-9]+', '0', names)}" if names else "")
+        path = f"{parent}/{tag}" + (f".{re.sub(r'[0-9/]+', '0', names)}" if names else "")
         self.open.append((tag, path, dropped or inside))
         if not (dropped or inside) and tag in BLOCKS:
             self.elements[path] += 1
@@ -100,12 +115,17 @@ class _Page(HTMLParser):
         if self.open and self.open[-1][2]:
             return
         if not self.parts:
-            self.block_path = self.open[-1][1] if self.open else ""
+            self.block_path = next((path for tag, path, _ in reversed(self.open) if tag in BLOCKS), "")
         self.parts.append(data)
 
 
-def _element_rows(html: pd.Series) -> pd.Series:
-    """Per page: its elements with their number and the characters of text in them."""
+def _text_token(path: str, text: str) -> int:
+    """A 64-bit hash of a run of text and where it stands."""
+    return int.from_bytes(blake2b(f"{path}\n{text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+def _token_rows(html: pd.Series) -> pd.Series:
+    """Per page: its distinct tokens with their number; elements also with the characters of text in them."""
     out = []
     for value in html:
         page = _Page(value)
@@ -114,50 +134,81 @@ def _element_rows(html: pd.Series) -> pd.Series:
             steps = path.split("/")
             for depth in range(2, len(steps) + 1):
                 chars["/".join(steps[:depth])] += len(text)
-        out.append([{"path": p, "times": n, "chars": chars[p]} for p, n in page.elements.items()])
+        tokens = [{"path": p, "text": None, "times": n, "chars": chars[p]} for p, n in page.elements.items()]
+        texts = Counter((path, _text_token(path, text)) for path, text in page.blocks)
+        out.append(tokens + [{"path": p, "text": t, "times": n, "chars": 0} for (p, t), n in texts.items()])
     return pd.Series(out, dtype=object)
 
 
 def deduce_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """One row per host: ``main``, the path of the element that holds the main text.
+    """One row per host that has a template.
 
-    The row with a null host covers all pages, for hosts that are too small.
+    ``main`` is the path of the element that holds the main text, ``fixed`` has
+    the text tokens that belong to the template.  Both are bounded by the size
+    of a page, as each of their tokens is on half of the host's pages.
     """
-    read = F.pandas_udf(_element_rows, "array<struct<path:string,times:int,chars:long>>")
-    rows = pages.select(host_of(F.col(url)).alias("host"), F.xxhash64(url, html).alias("page"), read(html).alias("elements"))
-    totals = "/"
-    every = F.array(F.struct(F.lit(totals).alias("path"), F.lit(1).alias("times"), F.lit(0).cast("long").alias("chars")))
-    flat = rows.select("page", F.explode(F.array("host", F.lit(None))).alias("host"), "elements").select(
-        "host", "page", F.explode(F.concat(every, "elements")).alias("e")
-    )
-    # Elements with equal occurrence vectors have equal checksums of (page, times).
-    vectors = flat.groupBy("host", "e.path").agg(
-        F.count("*").alias("pages"), F.max("e.times").alias("times"), F.sum("e.chars").alias("chars"), F.bit_xor(F.xxhash64("page", "e.times")).alias("vector")
+    read = F.pandas_udf(_token_rows, "array<struct<path:string,text:long,times:int,chars:long>>")
+    host = host_of(F.col(url)).alias("host")
+    sites = pages.groupBy(host).agg(F.count("*").alias("of")).where(F.col("of") >= LEAST_PAGES)
+    tokens = (
+        pages.select(host, F.xxhash64(url, html).alias("page"), F.explode(read(html)).alias("t"))
+        .groupBy("host", "t.path", "t.text")
+        .agg(
+            F.count("*").alias("pages"),
+            F.sum("t.times").alias("times"),
+            F.sum("t.chars").alias("chars"),
+            # Equal occurrence vectors have equal checksums of (page, times).
+            F.bit_xor(F.xxhash64("page", "t.times")).alias("vector"),
+        )
+        .where(F.col("pages") >= LEAST_PAGES)
     )
-    host = Window.partitionBy("host")
-    shared = vectors.withColumn("of", F.max(F.when(F.col("path") == totals, F.col("pages"))).over(host)).where(
-        (F.col("path") != totals) & (F.col("pages") >= MIN_PAGES * F.col("of")) & (F.col("host").isNull() | (F.col("of") >= MIN_HOST_PAGES))
+    once = F.col("times") == F.col("pages")
+    classes = (
+        tokens.join(sites, "host")
+        .where(F.col("pages") >= MIN_PAGES * F.col("of"))
+        .groupBy("host", "vector", "pages", "times")
+        .agg(
+            F.collect_list(F.when(F.col("text").isNull(), F.struct("path", "chars"))).alias("elements"),
+            F.collect_list(F.when(F.col("text").isNotNull(), F.struct("path", "text"))).alias("texts"),
+        )
     )
-    classes = shared.groupBy("host", "vector").agg(
-        F.max("times").alias("times"), F.max("chars").alias("most"), F.collect_list(F.struct("path", "chars")).alias("elements")
+    nested = F.filter("texts", lambda t: F.exists("elements", lambda e: e["path"] == t["path"]))
+    templates = classes.groupBy("host").agg(
+        F.flatten(F.collect_list(F.when(once, F.col("elements")))).alias("slots"),
+        F.flatten(F.collect_list(F.transform(nested, lambda t: t["text"]))).alias("fixed"),
     )
-    slots = classes.where("times = 1").select("host", F.explode("elements").alias("e"), F.max("most").over(host).alias("most")).select("host", "e.*", "most")
-    named = F.col("path").rlike(r"/(?:article|main)(?:\.[^/]*)?$").cast("int")
-    depth = F.size(F.split("path", "/"))
-    return (
-        slots.where(F.col("chars") >= F.when(named == 1, 0.5).otherwise(MIN_TEXT) * F.col("most"))
-        .groupBy("host")
-        .agg(F.max_by("path", F.struct(named, depth, "path")).alias("main"))
+
+    def rank(slot: Column) -> Column:
+        named = slot["path"].rlike(r"/(?:article|main)(?:\.[^/]*)?$")
+        enough = slot["chars"] >= F.when(named, MIN_NAMED_TEXT).otherwise(MIN_TEXT) * F.col("most")
+        return F.when(enough, F.struct(named.alias("named"), F.size(F.split(slot["path"], "/")).alias("depth"), slot["path"].alias("path")))
+
+    return templates.withColumn("most", F.array_max(F.transform("slots", lambda s: s["chars"]))).select(
+        "host", F.array_max(F.transform("slots", rank))["path"].alias("main"), "fixed"
     )
 
 
-def _main_text(html: pd.Series, main: pd.Series) -> pd.Series:
+def _slot(blocks: list[tuple[str, str]], main: str | None) -> list[tuple[str, str]]:
+    """The blocks in the main element: the host's, else the page's own article or main element, else all."""
+    inside = [b for b in blocks if main and f"{b[0]}/".startswith(f"{main}/")]
+    if inside:
+        return inside
+    size = sum(len(text) for _, text in blocks)
+    for tag in ("article", "main"):
+        inside = [b for b in blocks if re.search(rf"/{tag}(?:[./]|$)", b[0])]
+        if inside and sum(len(text) for _, text in inside) >= MIN_NAMED_TEXT * size:
+            return inside
+    return blocks
+
+
+def _main_text(html: pd.Series, main: pd.Series, fixed: pd.Series) -> pd.Series:
     out = []
-    for value, path in zip(html, main):
-        blocks = _Page(value).blocks
-        inside = [text for at, text in blocks if path and (at == path or at.startswith(path + "/"))]
-        # A page without its host's main element keeps all text outside the dropped elements.
-        out.append("\n".join(inside or [text for _, text in blocks]))
+    for value, path, tokens in zip(html, main, fixed):
+        blocks = _slot(_Page(value).blocks, path)
+        template = frozenset(tokens) if tokens is not None else frozenset()
+        varying = [text for at, text in blocks if not template or _text_token(at, text) not in template]
+        # Where all pages of a host are copies of each other, nothing tells its template from its text.
+        out.append("\n".join(varying or [text for _, text in blocks]))
     return pd.Series(out, dtype=object)
 
 
@@ -165,13 +216,13 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ou
     """Add column ``out``: the page's main text, one line per block.
 
     Character references are decoded and white space within a block becomes one
-    space.  Null and empty pages have an empty text, pages with a null url or
-    one without a host are taken together.  A column already named ``out`` is
-    replaced; every input row gives one row.
+    space.  Null and empty pages have an empty text.  Pages with a null url or
+    one without a host count as one site.  Pages of a site with too few pages to
+    show a template are judged by their own elements.  Texts of any length are
+    read whole.  A column already named ``out`` is replaced; every input row,
+    repeated ones too, gives one row.
     """
-    templates = deduce_templates(pages, url, html).checkpoint()
-    general = templates.where("host is null").first()
-    by_host = templates.where("host is not null").select(F.col("host").alias("__host"), F.col("main").alias("__main"))
-    joined = pages.withColumn("__host", host_of(F.col(url))).join(by_host, "__host", "left")
-    main = F.coalesce("__main", F.lit(general.main if general else None).cast("string"))
-    return joined.withColumn(out, F.pandas_udf(_main_text, "string")(F.col(html), main)).drop("__host", "__main")
+    templates = deduce_templates(pages, url, html).select(F.col("host").alias("__host"), F.col("main").alias("__main"), F.col("fixed").alias("__fixed"))
+    joined = pages.withColumn("__host", host_of(F.col(url))).join(templates.checkpoint(), "__host", "left")
+    read = F.pandas_udf(_main_text, "string")
+    return joined.withColumn(out, read(F.col(html), F.col("__main"), F.col("__fixed"))).drop("__host", "__main", "__fixed")

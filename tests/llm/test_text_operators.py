@@ -174,6 +174,30 @@ def test_main_text_is_the_varying_part_of_a_site(spark):
     assert (out[90][0], out[91][0], out[92][0]) == ("", "", "alone\ntwice")
 
 
+def test_adverts_that_a_site_repeats_are_template_whatever_their_class(spark):
+    # Made-up pages: all have the same advert in their article, under a class that says nothing.
+    def page(i, body="no-sidebar comments-open"):
+        paragraphs = "".join(f"<p>{prose(100 * i + k, 12)}</p>" for k in range(1 + i % 3))
+        return f"<body class='{body}'><article class='social-post'><h1>{prose(i, 4)}</h1><div class=well>Buy <b>two</b> now!</div>{paragraphs}</article></body>"
+
+    def text(i):
+        return "\n".join([prose(i, 4), *(prose(100 * i + k, 12) for k in range(1 + i % 3))])
+
+    rows = [(i, f"https://shop.org/{i}", page(i)) for i in range(12)]
+    rows += [(20, "https://few.org/a", page(20)), (21, None, page(21)), (22, "https://few.org/c", "<div class='main-menu'>Menu</div><p>Text")]
+    rows += [(30 + i, f"https://copies.org/{i}", "<article><p>Same on all pages</article>") for i in range(6)]
+    rows += [(50, "https://long.org/", f"<article><p>{'word ' * 200_000}</article>"), (0, "https://shop.org/0", page(0))]
+    df = spark.createDataFrame([(*r, 1, "x") for r in rows], "page_id int, url string, html string, text int, host string")
+    out = page_text.extract_main_text(df)
+    assert out.columns == df.columns and out.count() == len(rows)
+    got = {k: v[0] for k, v in rows_of(out, "page_id", "text").items()}
+    assert {i: got[i] for i in range(12)} == {i: text(i) for i in range(12)}
+    # One page alone can't show that its advert is one.
+    assert got[20] == text(20).replace("\n", "\nBuy two now!\n", 1) and got[22] == "Text"
+    assert {got[30 + i] for i in range(6)} == {"Same on all pages"} and len(got[50]) == 999_999
+    assert page_text.extract_main_text(df.limit(0)).count() == 0
+
+
 # --- near duplicates ---
 
 
