@@ -96,7 +96,7 @@ PAGE_RULES = (
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: word and repetition counts, and whether the quality rules keep it."""
-    good = labelled_sample(read_table(spark, folder, "labels"), "quality", MAX_LABELLED).where("label = 1")
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
     judged = quality_rules.apply_quality_rules(read_table(spark, folder, "documents").select("doc_id", "text"), good)
     return judged.drop("text")
 

@@ -2,9 +2,9 @@
 
 Plain counts catch texts that are too short or repeat themselves.  The others
 are judged by how much likelier their words and word pairs are in trusted texts
-than in the corpus at large: n-grams are hashed into a fixed number of buckets,
-both sides give a multinomial over the buckets, and a text's score is its mean
-log-likelihood ratio per n-gram.
+than in the corpus at large: n-grams are hashed into buckets, more of them the
+larger the corpus is, both sides give a multinomial over the buckets, and a
+text's score is its mean log-likelihood ratio per n-gram.
 """
 
 from __future__ import annotations
@@ -14,28 +14,34 @@ from pyspark.sql import functions as F
 
 from mercato.llm.common import words_of
 
-# Lengths of the n-grams that count, and the number of buckets (a power of two).
-NGRAMS = (1,)
-BUCKETS = 1 << 14
+# Lengths of the n-grams that count.
+NGRAMS = (1, 2)
+# There is a bucket for each text, rounded up to a power of two within these bounds.  The upper
+# one keeps the weights at 8 MB, as every task has them; beyond it more n-grams share a bucket.
+FEWEST_BUCKETS, MOST_BUCKETS = 1 << 14, 1 << 20
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Share of the corpus mixed into the trusted distribution; it bounds the weight of unseen n-grams.
-SMOOTHING = 0.01
-MIN_SCORE = -0.15
+# Trusted n-grams as in the corpus at large that each bucket has to begin with: rare ones weigh little.
+PRIOR = 10.0
+MIN_SCORE = -0.05
 
 
-def ngram_buckets(hashes: Column) -> Column:
+def bucket_count(texts: int) -> int:
+    """Number of buckets for a corpus of so many texts."""
+    return min(MOST_BUCKETS, max(FEWEST_BUCKETS, 1 << max(0, texts - 1).bit_length()))
+
+
+def ngram_buckets(hashes: Column, buckets: int) -> Column:
     """The buckets of all n-grams of the lengths in ``NGRAMS``, from the hashes of a text's words."""
+    bucket = lambda h: h.bitwiseAND(F.lit(buckets - 1)).cast("int")
 
     def of_length(n: int) -> Column:
         if n == 1:
-            return F.transform(hashes, lambda h: h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int"))
+            return F.transform(hashes, bucket)
         rest = F.slice(hashes, F.lit(n), F.greatest(F.size(hashes) - n + 1, F.lit(0)))
-        return F.transform(
-            rest, lambda h, i: F.xxhash64(*(F.get(hashes, i + k) for k in range(n - 1)), h).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
-        )
+        return F.transform(rest, lambda h, i: bucket(F.xxhash64(*(F.get(hashes, i + k) for k in range(n - 1)), h)))
 
-    return of_length(NGRAMS[0]) if len(NGRAMS) == 1 else F.concat(*map(of_length, NGRAMS))
+    return F.concat(*map(of_length, NGRAMS))
 
 
 def word_hashes(words: Column) -> Column:
@@ -43,7 +49,7 @@ def word_hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def bucket_weights(corpus: DataFrame, text: str, trusted: str) -> DataFrame:
+def bucket_weights(corpus: DataFrame, text: str, trusted: str, buckets: int) -> DataFrame:
     """One row with column ``weights``: the log-likelihood ratio of every bucket.
 
     Counts cover all rows of ``corpus``; rows whose column ``trusted`` is true
@@ -52,19 +58,18 @@ def bucket_weights(corpus: DataFrame, text: str, trusted: str) -> DataFrame:
     """
     counts = (
         corpus.select(word_hashes(words_of(F.col(text))).alias("hashes"), F.coalesce(F.col(trusted), F.lit(False)).cast("long").alias("t"))
-        .select("t", F.explode(ngram_buckets(F.col("hashes"))).alias("id"))
+        .select("t", F.explode(ngram_buckets(F.col("hashes"), buckets)).alias("id"))
         .groupBy("id")
         .agg(F.count("*").alias("n"), F.sum("t").alias("t"))
     )
-    # One row per bucket from here on, at any size of the corpus.
-    every = corpus.sparkSession.range(BUCKETS).join(counts, "id", "left").na.fill(0)
+    every = corpus.sparkSession.range(buckets).join(counts, "id", "left").na.fill(0)
     listed = every.agg(
         F.array_sort(F.collect_list(F.struct("id", "n", "t"))).alias("buckets"), F.sum("n").alias("n"), F.sum("t").alias("t")
     )
 
     def weight(b: Column) -> Column:
-        share = b["n"] / F.col("n")
-        return F.when((b["n"] > 0) & (F.col("t") > 0), F.log((b["t"] / F.col("t") + SMOOTHING * share) / ((1 + SMOOTHING) * share))).otherwise(0.0)
+        expected = b["n"] * (F.col("t") / F.col("n"))
+        return F.when(F.col("t") > 0, F.log((b["t"] + PRIOR) / (expected + PRIOR))).otherwise(0.0)
 
     return listed.select(F.transform("buckets", weight).alias("weights"))
 
@@ -72,8 +77,7 @@ def bucket_weights(corpus: DataFrame, text: str, trusted: str) -> DataFrame:
 def apply_quality_rules(df: DataFrame, trusted_ids: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Add counts, ``score`` and the verdicts ``base_failed`` and ``kept``.
 
-    ``trusted_ids`` holds the keys of trusted texts; it is broadcast and must
-    be bounded.  n_words: words of the whole text (none for null).  word_chars:
+    ``trusted_ids`` holds the keys of trusted texts, as many as there are.  n_words: words of the whole text (none for null).  word_chars:
     code points in words.  n_symbols: characters of ``#*$%&|<>``.  n_dup_lines:
     lines with a word that equal an earlier line.  n_repeat_words: words in a
     window of three that occurs more than once in the text.  base_failed: too
@@ -82,8 +86,8 @@ def apply_quality_rules(df: DataFrame, trusted_ids: DataFrame, text: str = "text
     one of these names are replaced; every input row gives one row.
     """
     trusted = trusted_ids.select(F.col(key), F.lit(True).alias("__trusted")).distinct()
-    corpus = df.select(key, text).join(F.broadcast(trusted), key, "left")
-    weights = bucket_weights(corpus, text, "__trusted").scalar()
+    buckets = bucket_count(df.count())
+    weights = bucket_weights(df.select(key, text).join(trusted, key, "left"), text, "__trusted", buckets).scalar()
 
     value = F.coalesce(F.col(text), F.lit(""))
     words, hashes, triples, windows = F.col("__words"), F.col("__hashes"), F.col("__triples"), F.col("__windows")
@@ -101,7 +105,7 @@ def apply_quality_rules(df: DataFrame, trusted_ids: DataFrame, text: str = "text
         windows, lambda w, i: (F.get(windows, i - 1)["hash"] == w["hash"]) | (F.get(windows, i + 1)["hash"] == w["hash"])
     )
     covered = F.array_distinct(F.flatten(F.transform(repeated, lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2))))
-    total = F.aggregate(ngram_buckets(hashes), F.lit(0.0), lambda acc, b: acc + F.get(F.col("__weights"), b))
+    total = F.aggregate(ngram_buckets(hashes, buckets), F.lit(0.0), lambda acc, b: acc + F.get(F.col("__weights"), b))
     n_grams = sum((F.greatest(F.size(words) - n + 1, F.lit(0)) for n in NGRAMS), F.lit(0))
 
     counted = (
@@ -109,7 +113,7 @@ def apply_quality_rules(df: DataFrame, trusted_ids: DataFrame, text: str = "text
         .withColumn("__lines", lines)
         .withColumn("__hashes", word_hashes(words))
         .withColumn("__triples", triple_hashes)
-        .withColumns({"__windows": placed, "__weights": weights})
+        .withColumn("__windows", placed)
         .withColumns(
             {
                 "n_words": F.size(words).cast("long"),
@@ -117,9 +121,11 @@ def apply_quality_rules(df: DataFrame, trusted_ids: DataFrame, text: str = "text
                 "n_symbols": (F.length(value) - F.length(F.regexp_replace(value, r"[#*$%&|<>]", ""))).cast("long"),
                 "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
                 "n_repeat_words": F.coalesce(F.size(covered), F.lit(0)).cast("long"),
-                "score": F.when(n_grams > 0, total / n_grams),
             }
         )
+        # In a step of their own and used once, the weights are not copied into every row.
+        .withColumn("__weights", weights)
+        .withColumn("score", F.when(n_grams > 0, total / n_grams))
         .drop("__words", "__lines", "__hashes", "__triples", "__windows", "__weights")
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

@@ -90,6 +90,41 @@ def test_quality_rules_count_and_tell_junk_from_trusted_texts(spark):
     assert (got[203].n_words, got[203].word_chars, got[203].n_dup_lines, got[203].n_repeat_words) == (5, 5, 1, 0)
 
 
+def test_quality_rules_count_as_plain_python_does(spark):
+    chosen = random.Random(5)
+    texts = ["".join(chosen.choice(["ba", "co ", "di\n", "é# ", " ", "\t", "\x0b", "\xa0", "$%"]) for _ in range(chosen.randrange(200))) for _ in range(80)]
+    texts += [None, "", "\n\n", "a b c a b c", "word " * 100_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = quality_rules.apply_quality_rules(df, df.select("doc_id").limit(0))
+    got = rows_of(out, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        places = {}
+        for k in range(len(words) - 2):
+            places.setdefault(tuple(words[k : k + 3]), []).append(k)
+        repeated = {k + d for at in places.values() if len(at) > 1 for k in at for d in range(3)}
+        symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
+        assert got[i] == (len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated))
+    assert quality_rules.apply_quality_rules(df.limit(0), df.select("doc_id")).count() == 0
+
+
+def test_word_order_counts_for_quality(spark):
+    # Made-up language in which each word has only two that can follow it.
+    def ordered(seed):
+        chosen, at, out = random.Random(seed), seed % len(WORDS), []
+        for _ in range(100):
+            out.append(WORDS[at])
+            at = (3 * at + chosen.randrange(2)) % len(WORDS)
+        return out
+
+    rows = [(i, " ".join(ordered(i))) for i in range(300)]
+    rows += [(1000 + i, " ".join(random.Random(i).sample(ordered(i), 100))) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = rows_of(quality_rules.apply_quality_rules(df, df.where("doc_id < 200")), "doc_id", "score")
+    assert min(got[i][0] for i in range(200, 300)) > max(got[1000 + i][0] for i in range(300))
+
+
 def test_learned_scores_hold_on_new_texts(spark):
     good = [(prose(i, 60), 1) for i in range(150)]
     bad = [(prose(i, 60).upper() if i % 2 else "ba " * 60, 0) for i in range(150, 300)]
