@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from mercato.llm.common import words_of
 
-# Lengths of the n-grams that count.
-NGRAMS = (1, 2)
+# Trusted keys that are sent to every task; more of them are joined by a shuffle of the texts.
+MOST_BROADCAST = 1_000_000
 # There is a bucket for each text, rounded up to a power of two within these bounds.  The upper
 # one keeps the weights at 8 MB, as every task has them; beyond it more n-grams share a bucket.
 FEWEST_BUCKETS, MOST_BUCKETS = 1 << 14, 1 << 20
@@ -31,22 +31,20 @@ def bucket_count(texts: int) -> int:
     return min(MOST_BUCKETS, max(FEWEST_BUCKETS, 1 << max(0, texts - 1).bit_length()))
 
 
-def ngram_buckets(hashes: Column, buckets: int) -> Column:
-    """The buckets of all n-grams of the lengths in ``NGRAMS``, from the hashes of a text's words."""
-    bucket = lambda h: h.bitwiseAND(F.lit(buckets - 1)).cast("int")
+def word_hashes(words: Column) -> Column:
+    """64-bit hashes of words."""
+    return F.transform(words, lambda w: F.xxhash64(w))
 
-    def of_length(n: int) -> Column:
-        if n == 1:
-            return F.transform(hashes, bucket)
-        rest = F.slice(hashes, F.lit(n), F.greatest(F.size(hashes) - n + 1, F.lit(0)))
-        return F.transform(rest, lambda h, i: bucket(F.xxhash64(*(F.get(hashes, i + k) for k in range(n - 1)), h)))
 
-    return F.concat(*map(of_length, NGRAMS))
+def longer(ngrams: Column, hashes: Column, n: int) -> Column:
+    """Hashes of a text's runs of ``n`` words, from those of its runs of ``n - 1`` and of its words."""
+    runs = F.greatest(F.size(hashes) - (n - 1), F.lit(0))
+    return F.zip_with(F.slice(ngrams, F.lit(1), runs), F.slice(hashes, F.lit(n), runs), lambda run, word: F.xxhash64(run, word))
 
 
-def word_hashes(words: Column) -> Column:
-    """64-bit hashes of words."""
-    return F.transform(words, lambda w: F.xxhash64(w))
+def bucket_of(ngram: Column, buckets: int) -> Column:
+    """The bucket of an n-gram's hash."""
+    return ngram.bitwiseAND(F.lit(buckets - 1)).cast("int")
 
 
 def bucket_weights(corpus: DataFrame, text: str, trusted: str, buckets: int) -> DataFrame:
@@ -58,8 +56,8 @@ def bucket_weights(corpus: DataFrame, text: str, trusted: str, buckets: int) ->
     """
     counts = (
         corpus.select(word_hashes(words_of(F.col(text))).alias("hashes"), F.coalesce(F.col(trusted), F.lit(False)).cast("long").alias("t"))
-        .select("t", F.explode(ngram_buckets(F.col("hashes"), buckets)).alias("id"))
-        .groupBy("id")
+        .select("t", F.explode(F.concat("hashes", longer(F.col("hashes"), F.col("hashes"), 2))).alias("ngram"))
+        .groupBy(bucket_of(F.col("ngram"), buckets).alias("id"))
         .agg(F.count("*").alias("n"), F.sum("t").alias("t"))
     )
     every = corpus.sparkSession.range(buckets).join(counts, "id", "left").na.fill(0)
@@ -86,16 +84,14 @@ def apply_quality_rules(df: DataFrame, trusted_ids: DataFrame, text: str = "text
     one of these names are replaced; every input row gives one row.
     """
     trusted = trusted_ids.select(F.col(key), F.lit(True).alias("__trusted")).distinct()
+    if trusted.count() <= MOST_BROADCAST:
+        trusted = F.broadcast(trusted)
     buckets = bucket_count(df.count())
     weights = bucket_weights(df.select(key, text).join(trusted, key, "left"), text, "__trusted", buckets).scalar()
 
     value = F.coalesce(F.col(text), F.lit(""))
-    words, hashes, triples, windows = F.col("__words"), F.col("__hashes"), F.col("__triples"), F.col("__windows")
+    words, hashes, pairs, triples, windows = map(F.col, ("__words", "__hashes", "__pairs", "__triples", "__windows"))
     lines = F.filter(F.split(value, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    triple_hashes = F.transform(
-        F.slice(hashes, F.lit(3), F.greatest(F.size(hashes) - 2, F.lit(0))),
-        lambda h, i: F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1), h),
-    )
     # Only texts with a repeated window need to know where the windows lie.
     placed = F.when(
         F.size(F.array_distinct(triples)) < F.size(triples),
@@ -105,14 +101,15 @@ def apply_quality_rules(df: DataFrame, trusted_ids: DataFrame, text: str = "text
         windows, lambda w, i: (F.get(windows, i - 1)["hash"] == w["hash"]) | (F.get(windows, i + 1)["hash"] == w["hash"])
     )
     covered = F.array_distinct(F.flatten(F.transform(repeated, lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2))))
-    total = F.aggregate(ngram_buckets(hashes, buckets), F.lit(0.0), lambda acc, b: acc + F.get(F.col("__weights"), b))
-    n_grams = sum((F.greatest(F.size(words) - n + 1, F.lit(0)) for n in NGRAMS), F.lit(0))
+    total = F.aggregate(F.concat(hashes, pairs), F.lit(0.0), lambda acc, h: acc + F.get(F.col("__weights"), bucket_of(h, buckets)))
+    n_grams = F.size(hashes) + F.size(pairs)
 
     counted = (
         df.withColumn("__words", words_of(F.col(text)))
         .withColumn("__lines", lines)
         .withColumn("__hashes", word_hashes(words))
-        .withColumn("__triples", triple_hashes)
+        .withColumn("__pairs", longer(hashes, hashes, 2))
+        .withColumn("__triples", longer(pairs, hashes, 3))
         .withColumn("__windows", placed)
         .withColumns(
             {
@@ -126,7 +123,7 @@ def apply_quality_rules(df: DataFrame, trusted_ids: DataFrame, text: str = "text
         # In a step of their own and used once, the weights are not copied into every row.
         .withColumn("__weights", weights)
         .withColumn("score", F.when(n_grams > 0, total / n_grams))
-        .drop("__words", "__lines", "__hashes", "__triples", "__windows", "__weights")
+        .drop("__words", "__lines", "__hashes", "__pairs", "__triples", "__windows", "__weights")
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= MIN_SCORE))
