@@ -27,6 +27,8 @@ from mercato.llm.url_rules import host_of
 LEAST_PAGES, MIN_PAGES = 5, 0.5
 # Share of a host's text that the main element holds; an article or main element needs less.
 MIN_TEXT, MIN_NAMED_TEXT = 0.9, 0.5
+# Templates that are sent to every task (a few kB each); more of them are joined by a shuffle of the pages.
+MOST_BROADCAST = 10_000
 # Elements whose content is never main text.
 DROPPED = frozenset("script style noscript template head nav footer aside form button select textarea iframe object svg dialog".split())
 _NAMES = (
@@ -222,7 +224,9 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ou
     read whole.  A column already named ``out`` is replaced; every input row,
     repeated ones too, gives one row.
     """
-    templates = deduce_templates(pages, url, html).select(F.col("host").alias("__host"), F.col("main").alias("__main"), F.col("fixed").alias("__fixed"))
-    joined = pages.withColumn("__host", host_of(F.col(url))).join(templates.checkpoint(), "__host", "left")
+    templates = deduce_templates(pages, url, html).select(F.col("host").alias("__host"), F.col("main").alias("__main"), F.col("fixed").alias("__fixed")).checkpoint()
+    if templates.count() <= MOST_BROADCAST:
+        templates = F.broadcast(templates)
+    joined = pages.withColumn("__host", host_of(F.col(url))).join(templates, "__host", "left")
     read = F.pandas_udf(_main_text, "string")
     return joined.withColumn(out, read(F.col(html), F.col("__main"), F.col("__fixed"))).drop("__host", "__main", "__fixed")
