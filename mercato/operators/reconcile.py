@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,31 +153,38 @@ def _key_columns(name: str, pairs: Sequence[KeyPair]) -> list[str]:
     return cols
 
 
-def _distinct_count(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several small tables in a single job."""
-    parts = [df.select(F.lit(name).alias("_t")) for name, df in tables.items()]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return {r["_t"]: r["count"] for r in stacked.groupBy("_t").count().collect()}
+def _filled(tables: Mapping[str, DataFrame]) -> set[str]:
+    """Names of the tables that hold any row, found in a single job."""
+    named = [df.select(F.lit(name).alias("_t")) for name, df in tables.items()]
+    return {row["_t"] for row in reduce(DataFrame.unionByName, named).distinct().collect()}
 
 
-def _stage_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def _stage_all(spark: SparkSession, tables: Mapping, folder: str) -> dict:
     """Write several tables as parquet under ``folder`` at once and read them back.
 
     A written table cuts the lineage like a checkpoint, and unlike one it
     carries its size, so later joins against it can be planned as broadcasts
-    when Spark's size check allows.
+    when Spark's size check allows.  Zstandard halves ids of hex digits, which
+    the usual compression leaves as they are.
     """
     names = list(tables)
 
-    def stage(name: str) -> DataFrame:
-        path = f"{folder}/{name}"
-        tables[name].write.mode("overwrite").parquet(path)
+    def stage(i: int) -> DataFrame:
+        path = f"{folder}/{i}"
+        tables[names[i]].write.mode("overwrite").option("compression", "zstd").parquet(path)
         return spark.read.parquet(path)
 
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-        return dict(zip(names, pool.map(stage, names)))
+        return dict(zip(names, pool.map(stage, range(len(names)))))
+
+
+def _having(rows: DataFrame, key: str, values: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose ``key`` is among ``values`` (a single column), or with ``left_anti`` the others."""
+    return rows.join(values, rows[key] == values[_KEY], how)
+
+
+def _add(tables: dict, name, rows: DataFrame) -> None:
+    tables[name] = tables[name].unionByName(rows) if name in tables else rows
 
 
 def cascade(
@@ -186,43 +194,55 @@ def cascade(
 ) -> tuple[dict[str, DataFrame], int]:
     """Trim all pairs repeatedly until a round removes nothing.
 
-    Whether a row survives depends only on its key columns, so the fixpoint
-    is computed on each table's distinct key tuples, which are far narrower
-    and fewer than its rows.  Each round trims every table in turn by the
-    current keys of its partners; the map is monotone, so starting from the
-    cleaned tables the rounds descend to the greatest fixpoint, the largest
-    sub-tables in which every pair holds.  At the end of each round the key
-    tables are written, concurrently, as parquet under the session's shared
-    checkpoint folder, which cuts the lineage so a lost executor recomputes
-    from the last round only.  At the end every
-    table keeps the rows whose key tuple survived, with their multiplicity.
+    Whether a row survives depends only on its key columns, so the fixpoint is
+    computed on these alone.  The first round trims every table by the keys of
+    its partners, which removes most of what has to go.  From then on only
+    changes travel: a round drops the rows that hold an orphaned key, and the
+    keys that these rows were the last to hold are orphaned in the partner
+    tables next.  Trimming is monotone, so the rounds descend to the greatest
+    fixpoint, the largest sub-tables in which every pair holds.
+
+    Orphaned keys and dropped rows are few, so joins with them are mostly
+    broadcasts, which leave the remaining rows where they are; only tables that
+    lost rows are written again.  Every step is written once to the session's
+    shared checkpoint folder, so no later one repeats it, nor does a lost
+    executor.  At the end every table keeps the rows whose keys survived, with
+    their multiplicity.
 
     Returns the consistent tables and the number of rounds run.
     """
     active = [p for p in pairs if p.left in cleaned and p.right in cleaned]
+    sides = [side[1:] for pair in active for side in _pair_sides(pair)]
     key_cols = {name: _key_columns(name, active) for name in cleaned}
     root = scratch_folder(spark, "cascade")
-    keys = _stage_all(
-        spark,
-        {name: df.select(*cols).distinct() for name, df in cleaned.items() if (cols := key_cols[name])},
-        f"{root}/round-0",
-    )
-    counts = _distinct_count(keys) if keys else {}
-    rounds = 0
-    while keys:
+    keys = _stage_all(spark, {name: df.select(*key_cols[name]) for name, df in cleaned.items() if key_cols[name]}, f"{root}/keys")
+    trimmed = dict(keys)
+    for table, key, other, other_key in sides:
+        trimmed[table] = semi_join(trimmed[table], key, keys[other], other_key, other == REPEATING)
+    keys = _stage_all(spark, trimmed, f"{root}/round-1")
+    orphaned: dict[tuple[str, str], DataFrame] = {}
+    for table, key, other, other_key in sides:
+        partners = keys[other].select(F.col(other_key).alias(_KEY))
+        _add(orphaned, (table, key), _having(distinct_keys(keys[table], key), _KEY, partners, "left_anti"))
+    rounds = 1
+    while orphaned:
         rounds += 1
-        for name in keys:
-            trimmed = keys[name]
-            for pair in active:
-                for _, table, key, other, other_key in _pair_sides(pair):
-                    if table == name:
-                        trimmed = semi_join(trimmed, key, keys[other], other_key)
-            keys[name] = trimmed
-        keys = _stage_all(spark, keys, f"{root}/round-{rounds}")
-        new_counts = _distinct_count(keys)
-        if new_counts == counts:
-            break
-        counts = new_counts
+        folder = f"{root}/round-{rounds}"
+        orphaned = _stage_all(spark, orphaned, f"{folder}/orphaned")
+        dropped: dict[str, DataFrame] = {}
+        left = {table: keys[table] for table, _ in orphaned}
+        for (table, key), values in orphaned.items():
+            _add(dropped, table, _having(left[table], key, values))
+            left[table] = _having(left[table], key, values, "left_anti")
+        dropped = _stage_all(spark, dropped, f"{folder}/dropped")
+        changed = _filled(dropped)
+        keys |= _stage_all(spark, {table: left[table] for table in changed}, f"{folder}/keys")
+        orphaned = {}
+        for table, key, other, other_key in sides:
+            if other in changed:
+                held = distinct_keys(dropped[other], other_key)
+                still = distinct_keys(_having(keys[other], other_key, held), other_key)
+                _add(orphaned, (table, key), _having(held, _KEY, still, "left_anti"))
     consistent = {}
     for name, df in cleaned.items():
         cols = key_cols[name]

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from mercato.operators import reconcile as reconciliation
 from mercato.operators.reconcile import cascade, deciding_pairs, reconcile, reconcile_audit, semi_join
 from mercato.schema import KEY_PAIRS, KeyPair
 
@@ -86,5 +87,25 @@ def test_cascade_reaches_the_greatest_fixpoint(spark):
     assert rounds >= 1
 
 
+def test_no_round_of_the_cascade_repeats_another_tables_work(spark, monkeypatch):
+    rows: dict[str, dict[str, list[int]]] = {}
+    for i, pair in enumerate(KEY_PAIRS):
+        # Each table lacks another key, so orphans travel from table to table.
+        rows.setdefault(pair.left, {})[pair.left_key] = [k for k in range(12) if k != i]
+        rows.setdefault(pair.right, {})[pair.right_key] = [k for k in range(12) if k != i + 1]
+    tables = {name: spark.createDataFrame(list(zip(*keys.values())), [*keys]) for name, keys in rows.items()}
+    stage, scans = reconciliation._stage_all, []
+
+    def counted(spark, frames, folder):
+        scans.extend(df._jdf.queryExecution().optimizedPlan().collectLeaves().size() for df in frames.values())
+        return stage(spark, frames, folder)
+
+    monkeypatch.setattr(reconciliation, "_stage_all", counted)
+    consistent, rounds = cascade(spark, tables)
+    plain = _brute_force_fixpoint({name: [r.asDict() for r in df.collect()] for name, df in tables.items()}, KEY_PAIRS)
+    assert {name: df.count() for name, df in consistent.items()} == {name: len(kept) for name, kept in plain.items()}
+    assert rounds > 2 and max(scans) <= 16
+
+
 def test_key_pairs_cover_nine_pairs():
     assert [p.number for p in KEY_PAIRS] == list(range(1, 10))
