@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType, LongType, StringType, StructType
 from pyspark.errors import AnalysisException
 
 from mercato.schema import PUBLISHED_NAME, RAW_SCHEMAS
+from mercato.sources.csv_records import csv_records
 
 # Text that the CSV exports use for a missing value (the common defaults of
 # CSV tooling): the empty field and the usual NA / null / NaN spellings.
@@ -68,24 +69,21 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True, position: s
 
     ``position`` adds a column that sorts records as the files hold them: by
     file name, then by their place in the file.  It holds however Spark deals
-    the files over tasks, and needs no line numbers in them.  A file with line
-    breaks in its fields is read by one task, so large exports should come in
-    several files.
+    the files over tasks, and needs no line numbers in them.  Several tasks
+    share a large file, whether or not its fields hold line breaks.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("multiLine", multiline)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    names = [f"`{c.replace('`', '``')}`" for c in df.columns]
-    columns = [F.when(~F.col(n).isin(*CSV_NULL_TOKENS), F.col(n)).alias(c) for n, c in zip(names, df.columns)]
-    if position:
+    reader = spark.read.option("header", True).option("multiLine", multiline).option("escape", '"').option("inferSchema", False)
+    df = reader.option("mode", "PERMISSIVE").csv(path)
+    names = df.columns
+    if multiline and names:
+        fields = ", ".join(f"c{i} string" for i in range(len(names)))
+        df = csv_records(spark, path).select(F.from_csv("record", fields, {"escape": '"'}).alias("fields"), "place").select("fields.*", "place")
+        place = F.col("place")
+    else:
+        df = df.toDF(*[f"c{i}" for i in range(len(names))])
         place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("record"))
-        columns.append(place.alias(position))
-    return df.select(columns)
+    columns = [F.when(~F.col(f"c{i}").isin(*CSV_NULL_TOKENS), F.col(f"c{i}")).alias(name) for i, name in enumerate(names)]
+    return df.select(*columns, *([place.alias(position)] if position else []))
 
 
 def _path_parts(path: str) -> list[str]:
