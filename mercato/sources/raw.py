@@ -77,7 +77,8 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True, position: s
     names = df.columns
     if multiline and names:
         fields = ", ".join(f"c{i} string" for i in range(len(names)))
-        df = csv_records(spark, path).select(F.from_csv("record", fields, {"escape": '"'}).alias("fields"), "place").select("fields.*", "place")
+        # A generator, so that later filters don't parse the record again for each of their columns.
+        df = csv_records(spark, path).select(F.inline(F.array(F.from_csv("record", fields, {"escape": '"'}))), "place")
         place = F.col("place")
     else:
         df = df.toDF(*[f"c{i}" for i in range(len(names))])
