@@ -6,8 +6,9 @@ runs inside whole-stage code generation and never leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 # Whitespace as Python's str.isspace() sees it: tab to carriage return,
 # the four information separators, space, NEL, no-break space, ogham space,
@@ -123,3 +124,27 @@ def money_mean(c: str | Column) -> Column:
     """
     c = _col(c)
     return F.sum(c).cast("double") / F.count(c)
+
+
+def pack_id(c: str) -> Column:
+    """An id as bytes, different for different ids; one of hexadecimal digits takes half its length."""
+    digits = F.unhex(c)
+    return F.when(F.lower(F.hex(digits)) == F.col(c), F.concat(F.lit(b"\x01"), digits)).otherwise(
+        F.concat(F.lit(b"\x00"), F.col(c).cast("binary"))
+    )
+
+
+def unpack_id(c: str) -> Column:
+    """The id that ``pack_id`` made into bytes."""
+    rest = F.substr(F.col(c), F.lit(2))
+    return F.when(F.substr(F.col(c), F.lit(1), F.lit(1)) == F.lit(b"\x01"), F.lower(F.hex(rest))).otherwise(rest.cast("string"))
+
+
+def pack_ids(df: DataFrame) -> DataFrame:
+    """The table with its ids packed: most of what joins and groups move between machines is ids."""
+    return df.withColumns({f.name: pack_id(f.name) for f in df.schema.fields if f.name.endswith("_id") and isinstance(f.dataType, StringType)})
+
+
+def unpack_ids(df: DataFrame) -> DataFrame:
+    """The table with the ids that ``pack_ids`` packed as text again."""
+    return df.withColumns({f.name: unpack_id(f.name) for f in df.schema.fields if f.name.endswith("_id") and isinstance(f.dataType, BinaryType)})

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from mercato.functions.columns import pack_ids, unpack_ids
 from mercato.plans import analytics as A
 from mercato.plans.batch import each_table, read_final_tables
+from mercato.sources.sinks import write_parquet
 
 # Question -> its function and the final tables that it takes, in order.
 QUESTIONS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
@@ -48,6 +50,9 @@ QUESTIONS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "review_timing": (A.review_timing, ("reviews", "orders")),
 }
 
+# Questions that order by an id, which its packed form doesn't keep.
+BY_ID = ("top_products", "top_customers")
+
 
 def _totals(question: str, answer: DataFrame) -> DataFrame:
     """Row count of an answer and the sum of all its numbers (null without any)."""
@@ -68,13 +73,15 @@ def answer_questions(spark: SparkSession, output: str, as_of: dt.date | str | No
     an earlier one.  Returns one row per question whose tables are saved.
     """
     final: Mapping[str, DataFrame] = read_final_tables(spark, output)
+    packed = {name: pack_ids(table) for name, table in final.items()}
     folder = f"{output.rstrip('/')}/answers"
     asked = [name for name, (_, tables) in QUESTIONS.items() if all(t in final for t in tables)]
 
     def answer(name: str) -> None:
         function, tables = QUESTIONS[name]
         options = {"as_of": as_of} if name == "customer_recency" else {}
-        function(*(final[t] for t in tables), **options).write.mode("overwrite").parquet(f"{folder}/{name}")
+        source = final if name in BY_ID else packed
+        write_parquet(unpack_ids(function(*(source[t] for t in tables), **options)), f"{folder}/{name}")
 
     each_table(asked, answer)
     if not asked:

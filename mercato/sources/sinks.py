@@ -16,8 +16,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with the table as parquet."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace ``path`` with the table as parquet; Zstandard halves ids of hexadecimal digits."""
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

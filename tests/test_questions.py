@@ -6,6 +6,7 @@ import shutil
 
 from conftest import same_rows, sample
 from mercato import jobs
+from mercato.functions.columns import pack_ids, unpack_ids
 from mercato.plans.questions import QUESTIONS, answer_questions
 
 
@@ -23,3 +24,12 @@ def test_answers_come_from_the_saved_tables(spark, tmp_path):
     assert totals["purchase_date_range"].control_total is None
     top = jobs.top_products(spark, sample("sf0.001")).collect()
     assert totals["top_products"].row_count == 10 and abs(totals["top_products"].control_total - sum(r.total_sold + r.total_revenue for r in top)) < 1e-6
+
+
+def test_packed_ids_are_shorter_and_come_back(spark):
+    ids = ["0d8be7d9a8c5af1ec1c0f1e0f4ac159f", "0D8BE7D9", "0d8be7d9", "abc", "0abc", "", " ", "é", "order-1", None]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(ids)], "n int, order_id string")
+    packed = pack_ids(df)
+    assert [r.order_id for r in unpack_ids(packed).orderBy("n").collect()] == ids
+    assert packed.select("order_id").distinct().count() == len(ids)
+    assert len(packed.orderBy("n").first().order_id) == 17
