@@ -31,6 +31,7 @@ from mercato.operators.rules import keep_first
 from mercato.plans.batch import each_table
 from mercato.schema import TABLES
 from mercato.session import scratch_folder
+from mercato.sources.sinks import write_parquet
 
 STATE = "version long, delivery string, table_name string, kind string, folder string, whole boolean"
 FINAL, WAITING, FIRST = "final", "waiting", "first"
@@ -86,7 +87,7 @@ def take_delivery(spark: SparkSession, raw: Mapping[str, DataFrame], delivery: s
 
     def write(df: DataFrame, name: str, kind: str, whole: bool = True) -> DataFrame:
         path = f"{folder}/{name}/{kind}"
-        df.write.parquet(f"{saved.root}/{path}")
+        write_parquet(df, f"{saved.root}/{path}")
         state.append((saved.version + 1, delivery, name, kind, path, whole))
         return spark.read.parquet(f"{saved.root}/{path}")
 
@@ -101,7 +102,7 @@ def take_delivery(spark: SparkSession, raw: Mapping[str, DataFrame], delivery: s
         rows, known = CLEANERS[name](raw[name]), saved.read(name, FINAL, WAITING)
         if name == "geolocation" and known is not None:
             rows = rows.subtract(known)  # equal readings count once, whenever they come
-        rows.write.parquet(f"{stage}/{name}")
+        write_parquet(rows, f"{stage}/{name}")
         new[name] = spark.read.parquet(f"{stage}/{name}")
 
     each_table(raw, clean)
