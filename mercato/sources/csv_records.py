@@ -24,7 +24,7 @@ from mercato.session import scratch_folder
 
 # The rest of a quoted field up to its closing quote; doubled quotes belong to the field.
 _CLOSING = re.compile(r'[^"]*+(?:""[^"]*+)*+"')
-_ENDS = "file string, block long, open_after_closed boolean, open_after_open boolean, returns boolean"
+_ENDS = "file string, block long, open_after_closed boolean, open_after_open boolean, returns boolean, lone boolean"
 _PIECES = "file string, block long, line long, record string, begins boolean, ends boolean, header boolean"
 
 
@@ -71,21 +71,22 @@ def _quoted(lines: pa.Array) -> tuple[np.ndarray, list[str]]:
 
 
 def _block_ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How each block ends if it begins outside a quoted field, and if inside; and whether its first line ends in a return."""
+    """How each block ends if it begins outside a quoted field, and if inside; and whether its first line ends in a return or holds one."""
     rows = []
     for (file, block), group in _blocks(batches):
-        outside, inside, returns = False, True, None
+        outside, inside, first = False, True, None
         for batch in group:
-            if returns is None:
-                returns = pc.ends_with(batch["value"].slice(0, 1), "\r")[0].as_py()
+            if first is None:
+                line = batch["value"].slice(0, 1)
+                first = pc.ends_with(line, "\r")[0].as_py(), pc.match_substring_regex(line, r"\r(?s:.)")[0].as_py()
             for text in _quoted(batch["value"])[1]:
                 line = text.decode("utf-8", "replace")
                 same = outside == inside
                 outside = open_at_end(line, outside)
                 inside = outside if same else open_at_end(line, inside)
-        rows.append((file, block, outside, inside, returns))
+        rows.append((file, block, outside, inside, *first))
     if rows:
-        names = ("file", "block", "open_after_closed", "open_after_open", "returns")
+        names = ("file", "block", "open_after_closed", "open_after_open", "returns", "lone")
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names=names)
 
 
@@ -149,10 +150,11 @@ def _pieces(known: dict[tuple[str, int], tuple[bool, bool, bool]], whole: bool)
     return pieces
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
+def csv_records(spark: SparkSession, path: str) -> DataFrame | None:
     """The records of CSV files without their headers: ``record``, and ``place``, which sorts them as the files hold them.
 
-    Lines end in a line feed, with or without a carriage return before it.
+    Lines end in a line feed, with or without a carriage return before it; None
+    if those of some file end in a carriage return alone.
     """
     if not spark.conf.get("spark.sql.files.minPartitionNum", None):
         # Both passes need the same blocks, even if executors come or go between them.
@@ -162,6 +164,8 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")
     )
     ends = sorted(lines.mapInArrow(_block_ends, _ENDS).collect())  # a few numbers a block
+    if any(row.lone for row in ends if row.block == 0):
+        return None
     known: dict[tuple[str, int], tuple[bool, bool, bool]] = {}
     for _, blocks in groupby(ends, key=lambda row: row.file):
         inside, returns, last = False, None, None

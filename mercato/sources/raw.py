@@ -70,15 +70,17 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True, position: s
     ``position`` adds a column that sorts records as the files hold them: by
     file name, then by their place in the file.  It holds however Spark deals
     the files over tasks, and needs no line numbers in them.  Several tasks
-    share a large file, whether or not its fields hold line breaks.
+    share a large file, whether or not its fields hold line breaks,
+    unless its lines end in a carriage return alone.
     """
     reader = spark.read.option("header", True).option("multiLine", multiline).option("escape", '"').option("inferSchema", False)
     df = reader.option("mode", "PERMISSIVE").csv(path)
     names = df.columns
-    if multiline and names:
+    records = csv_records(spark, path) if multiline and names else None
+    if records is not None:
         fields = ", ".join(f"c{i} string" for i in range(len(names)))
         # A generator, so that later filters don't parse the record again for each of their columns.
-        df = csv_records(spark, path).select(F.inline(F.array(F.from_csv("record", fields, {"escape": '"'}))), "place")
+        df = records.select(F.inline(F.array(F.from_csv("record", fields, {"escape": '"'}))), "place")
         place = F.col("place")
     else:
         df = df.toDF(*[f"c{i}" for i in range(len(names))])

@@ -41,3 +41,8 @@ def test_a_quote_within_plain_text_opens_no_field(spark, tmp_path):
     assert [open_at_end(x, True) for x in ("", 'a""', 'a"', 'a","b', 'a"""')] == [True, True, False, True, False]
     (tmp_path / "t.csv").write_text('a,b\n5" pipe,1\n\n7,"x\ny"\n8,"open\n')
     assert [tuple(r) for r in read_csv(spark, str(tmp_path / "t.csv")).collect()] == [('5" pipe', "1"), ("7", "x\ny"), ("8", "open")]
+
+
+def test_lines_may_end_in_a_carriage_return_alone(spark, tmp_path):
+    (tmp_path / "t.csv").write_bytes(b'a,b\r1,"x\ny"\r2,z\r')
+    assert [tuple(r) for r in read_csv(spark, str(tmp_path / "t.csv")).collect()] == [("1", "x\ny"), ("2", "z")]
