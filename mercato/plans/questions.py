@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -54,36 +54,38 @@ QUESTIONS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
 BY_ID = ("top_products", "top_customers")
 
 
-def _totals(question: str, answer: DataFrame) -> DataFrame:
+def _totals(answer: DataFrame) -> tuple[Column, Column]:
     """Row count of an answer and the sum of all its numbers (null without any)."""
     numbers = [f.name for f in answer.schema.fields if isinstance(f.dataType, NumericType)]
     total, some = F.lit(None).cast("double"), F.lit(0)
     if numbers:
         total = reduce(lambda a, b: a + b, [F.coalesce(F.sum(c).cast("double"), F.lit(0.0)) for c in numbers])
         some = reduce(lambda a, b: a + b, [F.count(c) for c in numbers])
-    return answer.agg(F.count(F.lit(1)).alias("row_count"), F.when(some > 0, total).alias("control_total")).select(
-        F.lit(question).alias("question"), "row_count", "control_total"
-    )
+    return F.count(F.lit(1)).alias("row_count"), F.when(some > 0, total).alias("control_total")
 
 
 def answer_questions(spark: SparkSession, output: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Answer every question from the final tables saved under ``output``, and no raw file.
 
     Each answer is written as the table ``output/answers/<question>``, replacing
-    an earlier one.  Returns one row per question whose tables are saved.
+    an earlier one, and its totals are taken while it is written.  Returns one
+    row per question whose tables are saved.
     """
     final: Mapping[str, DataFrame] = read_final_tables(spark, output)
     packed = {name: pack_ids(table) for name, table in final.items()}
     folder = f"{output.rstrip('/')}/answers"
     asked = [name for name, (_, tables) in QUESTIONS.items() if all(t in final for t in tables)]
+    totals = {name: Observation() for name in asked}
 
     def answer(name: str) -> None:
         function, tables = QUESTIONS[name]
         options = {"as_of": as_of} if name == "customer_recency" else {}
         source = final if name in BY_ID else packed
-        write_parquet(unpack_ids(function(*(source[t] for t in tables), **options)), f"{folder}/{name}")
+        found = unpack_ids(function(*(source[t] for t in tables), **options))
+        write_parquet(found.observe(totals[name], *_totals(found)), f"{folder}/{name}")
 
     each_table(asked, answer)
     if not asked:
         raise ValueError(f"no final tables are saved under {output}")
-    return reduce(DataFrame.unionByName, [_totals(name, spark.read.parquet(f"{folder}/{name}")) for name in asked])
+    rows = [(name, totals[name].get["row_count"], totals[name].get["control_total"]) for name in asked]
+    return spark.createDataFrame(rows, "question string, row_count bigint, control_total double")

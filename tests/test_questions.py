@@ -26,6 +26,20 @@ def test_answers_come_from_the_saved_tables(spark, tmp_path):
     assert totals["top_products"].row_count == 10 and abs(totals["top_products"].control_total - sum(r.total_sold + r.total_revenue for r in top)) < 1e-6
 
 
+def test_answers_are_not_read_again_for_their_totals(spark, tmp_path):
+    raw, output = tmp_path / "raw", str(tmp_path / "out")
+    raw.mkdir()
+    # One payment is valid; neither of the made-up lines is, so their answers hold no row.
+    spark.createDataFrame([("o", 1, "voucher", 1, 2.5), (None, 2, None, 0, 3.0)], "order_id string, payment_sequential long, payment_type string, payment_installments long, payment_value double").write.parquet(f"{raw}/payments.parquet")
+    spark.createDataFrame([("o", 1, 0.0), (None, 2, None)], "order_id string, order_item_id long, price double").write.parquet(f"{raw}/order_lines.parquet")
+    jobs.saved_final_tables(spark, str(raw), output)
+    answers = answer_questions(spark, output)
+    assert not answers.inputFiles()
+    totals = {r.question: (r.row_count, r.control_total) for r in answers.collect()}
+    assert totals["payment_types"] == (1, 3.5) and totals["payment_installments"] == (1, 2.0)
+    assert totals["multi_item_orders"] == totals["product_price_freight"] == (0, None) and totals["price_range"] == (1, None)
+
+
 def test_packed_ids_are_shorter_and_come_back(spark):
     ids = ["0d8be7d9a8c5af1ec1c0f1e0f4ac159f", "0D8BE7D9", "0d8be7d9", "abc", "0abc", "", " ", "é", "order-1", None]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(ids)], "n int, order_id string")
