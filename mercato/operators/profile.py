Data-quality profile: read each table once

Symptom: profile_cleaned_tables scanned every saved table three times: for nulls, for repeated rows and for unwanted characters.
Evidence: On 0.09 GB it read 11,452,460 rows, ran 62 hash aggregations and took 86 CPU seconds; each text was matched against the same pattern in two of the scans.
Fix: A row gives its digest and a sign for each null and each unwanted character, and one grouping counts them all. Digests are 24 bytes instead of 32, so the grouping needs no more memory than before.
Effect: at 1 GB of input CPU 2096 -> 1509 s, shuffle 2.70 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.50 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 11336 -> 7765 s, shuffle 16.26 -> 15.44 GB, spill 0.00 -> 0.00 GB, read 22.15 -> 15.06 GB, longest task 82 -> 75 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2093 -> 1551 s, shuffle 2.69 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.47 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -1,10 +1,10 @@
 """Data-quality profile of any table: nulls, repeated rows, unwanted characters.
 
-For one table the profile is three aggregations, each a scan: one counting nulls
-in every column and unwanted rows in every string column, one grouping rows by a
-digest of 32 bytes to count repeated ones (copies collapse in each map task),
-and one over the unwanted characters, which are few per value and few overall.
-Nothing is collected to the driver.
+A table is read once, for everything that the profile counts.  Each row gives a
+digest of 24 bytes, and a sign for each null and for each value with unwanted
+characters.  Equal ones are counted: copies collapse in each map task, and so do
+the signs, which are few per value and few overall.  Nothing is collected to the
+driver.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ POSITION_COLUMNS = ("src_line",)
 
 
 def row_digest(df: DataFrame) -> Column:
-    """SHA-256 of all values of a row; equal rows have equal digests, and nulls compare equal."""
+    """The first 24 bytes of the SHA-256 of a row's values; equal rows have equal digests, and nulls compare equal."""
     parts = []
     for field in df.schema.fields:
         value = F.col(field.name)
@@ -33,7 +33,15 @@ def row_digest(df: DataFrame) -> Column:
             value = F.when(value == 0, F.lit(0.0)).otherwise(value)  # -0.0 equals 0.0
         text = value.cast("string")
         parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
-    return F.unhex(F.sha2(F.concat(*parts), 256))
+    return F.unhex(F.substring(F.sha2(F.concat(*parts), 256), 1, 48))
+
+
+def _signs(column: str, text: bool) -> Column:
+    """What is wrong with a value: [null] for a null, an empty sign and one per character for unwanted characters."""
+    signs = F.when(F.col(column).isNull(), F.array(F.lit(None).cast("binary")))
+    if text:
+        signs = signs.when(has_unwanted(column), F.concat(F.array(F.lit("")), unwanted_chars(column)).cast("array<binary>"))
+    return F.struct(F.lit(column).alias("column"), signs.alias("signs"))
 
 
 def profile_table(df: DataFrame, table_name: str, exclude: Iterable[str] = POSITION_COLUMNS) -> DataFrame:
@@ -47,35 +55,33 @@ def profile_table(df: DataFrame, table_name: str, exclude: Iterable[str] = POSIT
     """
     names = [(f"c{i}", c) for i, c in enumerate(df.columns) if c not in set(exclude)]
     data = df.toDF(*[f"c{i}" for i in range(len(df.columns))]).select(*[c for c, _ in names])
-    strings = [(c, name) for c, name in names if isinstance(data.schema[c].dataType, StringType)]
-
-    def entry(name: str, metric: str, value: Column) -> Column:
-        return F.struct(F.lit(name).alias("column_name"), F.lit(metric).alias("metric"), value.cast("bigint").alias("value"))
-
-    counts = data.agg(
-        F.array(
-            *[entry(name, "nulls", F.count_if(F.col(c).isNull())) for c, name in names],
-            *[entry(name, "unwanted_rows", F.count_if(has_unwanted(c))) for c, name in strings],
-        ).alias("entries")
+    strings = {c for c, _ in names if isinstance(data.schema[c].dataType, StringType)}
+
+    # The digest of a whole row stands under no column.
+    whole = F.struct(F.lit(None).cast("string").alias("column"), F.array(row_digest(data)).alias("signs"))
+    signs = data.select(F.inline(F.array(whole, *[_signs(c, c in strings) for c, _ in names])))
+    counts = signs.select("column", F.explode("signs").alias("sign")).groupBy("column", "sign").count()
+    character = F.when(F.col("column").isNotNull() & (F.length("sign") > 0), F.col("sign").cast("string"))
+    found = counts.groupBy(F.coalesce("column", F.lit("*")).alias("column")).agg(
+        F.sum(F.when(F.col("sign").isNull(), F.col("count"))).alias("nulls"),
+        F.sum(F.when(F.length("sign") == 0, F.col("count"))).alias("unwanted_rows"),
+        F.sum(F.col("count") - 1).alias("duplicate_rows"),
+        F.array_join(F.array_sort(F.collect_list(character)), "").alias("unwanted_chars"),
     )
-    counts = counts.select(F.inline("entries")).where("metric = 'nulls' or value > 0")
-    copies = data.select(row_digest(data).alias("row")).groupBy("row").count()
-    repeats = copies.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("value"))
-    result = counts.unionByName(repeats.select(F.lit("*").alias("column_name"), F.lit("duplicate_rows").alias("metric"), "value"))
-    if strings:
-        values = F.array(*[F.struct(F.lit(name).alias("column_name"), unwanted_chars(c).alias("chars")) for c, name in strings])
-        chars = (
-            data.select(F.inline(values))
-            .select("column_name", F.explode("chars").alias("ch"))
-            .distinct()
-            .groupBy("column_name")
-            .agg(F.array_join(F.array_sort(F.collect_list("ch")), "").alias("unwanted_chars"))
-            .withColumn("metric", F.lit("unwanted_rows"))
+    # One row holds all findings, so that columns without any get their zeros.
+    found = found.agg(F.map_from_entries(F.collect_list(F.struct("column", F.struct(*found.columns[1:])))).alias("found"))
+
+    def entry(column: str, name: str, metric: str) -> Column:
+        of = F.try_element_at("found", F.lit(column))
+        chars = of["unwanted_chars"] if metric == "unwanted_rows" else F.lit(None).cast("string")
+        return F.struct(
+            F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), F.lit(metric).alias("metric"),
+            F.coalesce(of[metric], F.lit(0)).cast("bigint").alias("value"), chars.alias("unwanted_chars"),
         )
-        result = result.join(chars, ["column_name", "metric"], "left")
-    else:
-        result = result.withColumn("unwanted_chars", F.lit(None).cast("string"))
-    return result.withColumn("table_name", F.lit(table_name)).select(*PROFILE_COLUMNS)
+
+    entries = [entry(c, name, "nulls") for c, name in names] + [entry("*", "*", "duplicate_rows")]
+    entries += [entry(c, name, "unwanted_rows") for c, name in names if c in strings]
+    return found.select(F.inline(F.array(*entries))).where("metric != 'unwanted_rows' or value > 0").select(*PROFILE_COLUMNS)
 
 
 def profile_tables(tables: Mapping[str, DataFrame], exclude: Iterable[str] = POSITION_COLUMNS) -> DataFrame:

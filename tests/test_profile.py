@@ -40,3 +40,22 @@ def test_final_tables_hold_no_unwanted_characters(spark):
     assert not [r for r in rows if r.metric == "unwanted_rows"]
     nulls = {(r.table_name, r.column_name): r.value for r in rows if r.metric == "nulls"}
     assert all(v == 0 for (t, _), v in nulls.items() if t in ("orders", "products"))
+
+
+def test_a_table_is_read_once(spark, tmp_path):
+    spark.createDataFrame([("são!", None), ("b", 1), ("b", 1)], "city string, n int").write.parquet(f"{tmp_path}/t")
+    profile = profile_table(spark.read.parquet(f"{tmp_path}/t"), "t")
+    assert profile._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert sorted(tuple(r)[1:] for r in profile.collect()) == [
+        ("*", "duplicate_rows", 1, None), ("city", "nulls", 0, None), ("city", "unwanted_rows", 1, "!ã"), ("n", "nulls", 1, None),
+    ]
+
+
+def test_a_table_without_rows_has_zeros(spark):
+    df = spark.createDataFrame([], "city string, `*` string, n int")
+    assert _report(df) == {("city", "nulls"): (0, None), ("*", "nulls"): (0, None), ("n", "nulls"): (0, None), ("*", "duplicate_rows"): (0, None)}
+
+
+def test_empty_texts_and_blank_rows_are_clean(spark):
+    df = spark.createDataFrame([("", None), ("", None), (None, None), (None, None), (None, None)], "a string, b string")
+    assert _report(df) == {("a", "nulls"): (3, None), ("b", "nulls"): (5, None), ("*", "duplicate_rows"): (3, None)}
