@@ -9,7 +9,8 @@ saved tables, and the rows that it changes:
   bring the partner (a product sold for the first time), never take it away.
 * Three tables keep the first record per key, and a later delivery may hold an
   earlier record.  Their first records are kept with their file position and
-  written anew with each delivery.
+  written anew when a delivery holds the table.
+* A table stays as it is where a delivery holds neither it nor its partner table.
 
 Every delivery writes to a folder of its own; one last small write makes its
 folders part of the saved tables.  A run that stops before that leaves the saved
@@ -24,6 +25,7 @@ from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.operators.cleaners import CLEANERS, FIRST_RECORDS
 from mercato.operators.reconcile import REPEATING, deciding_pairs, distinct_keys, semi_join
@@ -115,19 +117,34 @@ def take_delivery(spark: SparkSession, raw: Mapping[str, DataFrame], delivery: s
             return new[name] if name in new else FIRST_RECORDS[name].finish(saved.read(name, FIRST))
         return _both(saved.read(name, FINAL, WAITING), new.get(name))
 
+    def unmatched(name: str, key: str) -> DataFrame:
+        """Saved rows that have had no partner so far."""
+        if name not in FIRST_RECORDS:
+            return saved.read(name, WAITING)
+        matched = saved.read(name, FINAL).select(F.col(key).alias("_matched"))
+        rows = cleaned(name)
+        return rows.join(matched, rows[key] == matched["_matched"], "left_anti")
+
     def place(name: str) -> None:
-        # Saved rows stay saved, unless the table has got its partner table only now.
-        whole = name in FIRST_RECORDS or before.get(name) != decided.get(name)
-        undecided = cleaned(name) if whole else _both(saved.read(name, WAITING), new.get(name))
+        key, other, other_key = decided.get(name, (None, None, None))
+        same_pair = before.get(name) == decided.get(name)
+        if same_pair and name not in raw and other not in raw:
+            return  # neither its rows nor their partners are other than before
+        # Saved rows stay saved, unless an earlier record has come or the table has got its partner table only now.
+        whole = not same_pair or (name in FIRST_RECORDS and name in raw)
+        if whole:
+            undecided = cleaned(name)
+        else:  # only a new partner can end the wait of a saved row
+            undecided = _both(unmatched(name, key) if other in raw else None, new.get(name))
         if name not in decided:
             write(undecided, name, FINAL, whole)
             return
-        key, other, other_key = decided[name]
-        partners = cleaned(other)
+        # Without new rows of its own, all that is undecided has been compared with the saved partners before.
+        partners = cleaned(other) if whole or name in raw else new[other]
         write(semi_join(undecided, key, partners, other_key, other == REPEATING), name, FINAL, whole)
         if name not in FIRST_RECORDS:
             keys = distinct_keys(partners, other_key)
-            write(undecided.join(keys, undecided[key] == keys[keys.columns[0]], "left_anti"), name, WAITING)
+            write(undecided.join(keys, undecided[key] == keys[keys.columns[0]], "left_anti"), name, WAITING, whole or other in raw)
 
     each_table(present, place)
     spark.createDataFrame(state, STATE).coalesce(1).write.mode("append").parquet(f"{saved.root}/state")

@@ -50,6 +50,26 @@ def test_a_delivery_counts_once_and_a_stopped_one_not_at_all(spark, raw, tmp_pat
     assert_same(refresh.take_delivery(spark, {"sellers": raw["sellers"]}, "b", root), one_pass(raw))
 
 
+def test_a_delivery_writes_only_what_it_can_change(spark, raw, tmp_path):
+    late = {"orders", "items", "payments", "reviews"}
+    half = {name: F.pmod(F.xxhash64("order_id"), F.lit(2)) == 0 for name in late}
+    first = {name: df.where(~half[name]) if name in late else df for name, df in raw.items()}
+    refresh.take_delivery(spark, first, "a", str(tmp_path))
+    before = refresh.SavedTables(spark, str(tmp_path)).folders
+    assert_same(refresh.take_delivery(spark, {name: raw[name].where(half[name]) for name in late}, "b", str(tmp_path)), one_pass(raw))
+    after = refresh.SavedTables(spark, str(tmp_path)).folders
+    # Sellers, products and their partners are as before; lines that wait for a seller wait on.
+    assert {k for k in before if before[k] == after[k]} >= {("geolocation", "final"), ("geolocation", "waiting"), ("product_categories", "final"), ("customers", "first")}
+    # What was saved of customers stays, and those with a new order are added.
+    assert all(after[k][:-1] == before[k] for k in (("customers", "final"), ("items", "final"), ("items", "waiting"), ("sellers", "final")))
+
+
+def test_tables_without_a_partner_table_stay(spark, raw, tmp_path):
+    refresh.take_delivery(spark, {"payments": raw["payments"]}, "a", str(tmp_path))
+    few = {name: raw[name] for name in ("payments", "products")}
+    assert_same(refresh.take_delivery(spark, {"products": raw["products"]}, "b", str(tmp_path)), one_pass(few))
+
+
 def test_an_earlier_record_gives_way_to_the_first(spark, tmp_path):
     schema = "customer_id string, customer_unique_id string, customer_zip_code_prefix string, customer_city string, customer_state string, src_line long"
     late, first = ("c", "u", "1", "town", "sp", 9), ("c", "u", "123456", "town", "sp", 2)
