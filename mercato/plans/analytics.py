@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import day_diff, delivery_delay, money_mean, money_sum, purchase_month
+from mercato.functions.columns import day_diff, delivery_delay, money_mean, money_sum, purchase_month, unpack_ids
 
 
 def _as_of(as_of: dt.date | str | None) -> Column:
@@ -288,7 +288,8 @@ def state_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _customer_lines(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def customer_lines(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Every sold line with its order and customer, which several questions group."""
     return _customer_orders(customers, orders).join(
         items.select("order_id", "product_id", "price"), "order_id"
     )
@@ -297,7 +298,7 @@ def _customer_lines(customers: DataFrame, orders: DataFrame, items: DataFrame) -
 def state_order_value(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Mean line price per customer state, highest first."""
     return (
-        _customer_lines(customers, orders, items)
+        customer_lines(customers, orders, items)
         .groupBy("customer_state")
         .agg(money_mean("price").alias("avg_order_value"))
         .orderBy(F.desc("avg_order_value"))
@@ -332,7 +333,7 @@ def customer_category_purchases(
 ) -> DataFrame:
     """Lines per customer and product category, most first."""
     return (
-        _customer_lines(customers, orders, items)
+        customer_lines(customers, orders, items)
         .join(products.select("product_id", "product_category_name"), "product_id")
         .groupBy("customer_id", "product_category_name")
         .agg(F.count(F.lit(1)).alias("total_purchases"))
@@ -343,9 +344,10 @@ def customer_category_purchases(
 def top_customers(customers: DataFrame, orders: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest summed line price, ties by customer id."""
     return (
-        _customer_lines(customers, orders, items)
+        customer_lines(customers, orders, items)
         .groupBy("customer_id")
         .agg(money_sum("price").alias("total_spent"))
+        .transform(unpack_ids)  # packed ids sort otherwise
         .orderBy(F.desc("total_spent"), F.asc("customer_id"))
         .limit(n)
     )
@@ -395,7 +397,7 @@ def monthly_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
 def monthly_sales_by_state(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Lines and summed price per customer state and purchase month."""
     return (
-        _customer_lines(customers, orders, items)
+        customer_lines(customers, orders, items)
         .groupBy("customer_state", purchase_month().alias("month"))
         .agg(F.count(F.lit(1)).alias("total_orders"), money_sum("price").alias("total_revenue"))
         .orderBy("month", "customer_state")

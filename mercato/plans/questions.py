@@ -6,6 +6,7 @@ import datetime as dt
 from collections.abc import Callable, Mapping
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -51,7 +52,7 @@ QUESTIONS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
 }
 
 # Questions that order by an id, which its packed form doesn't keep.
-BY_ID = ("top_products", "top_customers")
+BY_ID = ("top_products",)
 
 
 def _totals(answer: DataFrame) -> tuple[Column, Column]:
@@ -84,7 +85,16 @@ def answer_questions(spark: SparkSession, output: str, as_of: dt.date | str | No
         found = unpack_ids(function(*(source[t] for t in tables), **options))
         write_parquet(found.observe(totals[name], *_totals(found)), f"{folder}/{name}")
 
-    each_table(asked, answer)
+    lines = None
+    if {"customers", "orders", "items"} <= set(final):
+        # Spark finds this join again in each question that holds it.  It is kept on disk, where it takes no memory from them.
+        lines = A.customer_lines(packed["customers"], packed["orders"], packed["items"]).persist(StorageLevel.DISK_ONLY)
+        lines.count()
+    try:
+        each_table(asked, answer)
+    finally:
+        if lines is not None:
+            lines.unpersist()
     if not asked:
         raise ValueError(f"no final tables are saved under {output}")
     rows = [(name, totals[name].get["row_count"], totals[name].get["control_total"]) for name in asked]

@@ -7,6 +7,7 @@ import shutil
 from conftest import same_rows, sample
 from mercato import jobs
 from mercato.functions.columns import pack_ids, unpack_ids
+from mercato.plans import analytics as A
 from mercato.plans.questions import QUESTIONS, answer_questions
 
 
@@ -40,6 +41,20 @@ def test_answers_are_not_read_again_for_their_totals(spark, tmp_path):
     assert totals["multi_item_orders"] == totals["product_price_freight"] == (0, None) and totals["price_range"] == (1, None)
 
 
+def test_questions_on_customers_lines_share_one_join(spark):
+    # Made-up ids: "0a" packs shorter than "0-", so packed ids would break the tie the other way.
+    customers = pack_ids(spark.createDataFrame([("0a", "SP"), ("0-", "SP"), (None, "RJ")], "customer_id string, customer_state string"))
+    orders = pack_ids(spark.createDataFrame([("a", "0a", None), ("b", "0-", None), ("c", None, None)], "order_id string, customer_id string, order_purchase_timestamp timestamp_ntz"))
+    items = pack_ids(spark.createDataFrame([("a", "p", 2), ("b", "p", 2), ("c", "p", 9)], "order_id string, product_id string, price int"))
+    products = pack_ids(spark.createDataFrame([("p", "toys")], "product_id string, product_category_name string"))
+    lines = A.customer_lines(customers, orders, items).persist()
+    top = A.top_customers(customers, orders, items)
+    for answer in (top, A.state_order_value(customers, orders, items), A.customer_category_purchases(customers, orders, items, products)):
+        assert "InMemoryRelation" in answer._jdf.queryExecution().withCachedData().toString()
+    assert [tuple(r) for r in top.collect()] == [("0-", 2.0), ("0a", 2.0)]
+    lines.unpersist()
+
+
 def test_packed_ids_are_shorter_and_come_back(spark):
     ids = ["0d8be7d9a8c5af1ec1c0f1e0f4ac159f", "0D8BE7D9", "0d8be7d9", "abc", "0abc", "", " ", "é", "order-1", None]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(ids)], "n int, order_id string")
